@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import conform, dedup, reports, star
+from tripyard.operators import conform, dedup, locations, reports, star, trends
 from tripyard.session import prepare_session
 from tripyard.sources.tables import read_table, read_trips
 
@@ -140,3 +140,42 @@ def batch_dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.keyed_last_write_wins(_delivered(spark, tables_dir))
+
+
+# Calendar, quality and position trends.
+
+
+def daily_trip_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.daily_trip_volume(_trips(spark, tables_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.weekday_hour_heatmap(_trips(spark, tables_dir))
+
+
+def monthly_vendor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_vendor_summary(_trips(spark, tables_dir))
+
+
+def trip_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.trip_duration_by_hour(_trips(spark, tables_dir))
+
+
+def distance_band_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.distance_band_by_hour(_trips(spark, tables_dir))
+
+
+def missing_position_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.missing_position_by_month(_trips(spark, tables_dir))
+
+
+def trips_by_pickup_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.trips_by_pickup_point(_trips(spark, tables_dir))
+
+
+def top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.top_pickup_points(_trips(spark, tables_dir), k=20)
+
+
+def top_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.top_od_pairs(_trips(spark, tables_dir), k=20)
