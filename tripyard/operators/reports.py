@@ -60,7 +60,9 @@ def hourly_demand_and_tips(trips: DataFrame) -> DataFrame:
 
 
 def _labelled_payments(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("payment_type_desc", payment_label(F.col("payment_type"))).where(
+    if "payment_type_desc" not in trips.columns:
+        trips = trips.withColumn("payment_type_desc", payment_label(F.col("payment_type")))
+    return trips.where(
         F.col("payment_type_desc").isNotNull()
     )
 
@@ -199,6 +201,23 @@ def summary_formatted(stats: DataFrame) -> DataFrame:
     )
 
 
+def star_trips(star: dict[str, DataFrame]) -> DataFrame:
+    """Trips as the dashboard needs them, read back from the gold star.
+
+    The fact joins the datetime dimension (as large as the fact, so a
+    sort-merge join on its key) and the distance and payment dimensions
+    (small; adaptive execution broadcasts them by measured size).
+    """
+    fact = star["fact_table"].select(
+        "trip_id", "vendor_id", "datetime_id", "trip_distance_id", "payment_type_id", "tip_amount", "total_amount"
+    )
+    return (
+        fact.join(star["datetime_dim"].select("datetime_id", "pickup_datetime"), "datetime_id")
+        .join(star["trip_distance_dim"].select("trip_distance_id", "trip_distance"), "trip_distance_id")
+        .join(star["payment_type_dim"].select("payment_type_id", "payment_type", "payment_type_desc"), "payment_type_id")
+    )
+
+
 def dashboard_reports(trips: DataFrame) -> dict[str, DataFrame]:
     """Every table behind the dashboard's charts and cards."""
     stats = summary_stats(trips)

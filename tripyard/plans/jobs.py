@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import conform, dedup, locations, reports, star, trends
+from tripyard.operators import conform, dedup, locations, reconcile, reports, star, trends
 from tripyard.session import prepare_session
 from tripyard.sources.tables import read_table, read_trips
 
@@ -179,3 +179,8 @@ def top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.top_od_pairs(_trips(spark, tables_dir), k=20)
+
+
+def bronze_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return reconcile.bronze_duplicate_groups(read_table(spark, tables_dir, "bronze_history"))
