@@ -81,7 +81,11 @@ def parse_local_time(t: Column) -> Column:
 
 def typed_value(name: str, raw: Column) -> Column:
     """The typed value of stored column ``name`` from its delivered text."""
-    t = cleaned(raw)
+    return typed_from_cleaned(name, cleaned(raw))
+
+
+def typed_from_cleaned(name: str, t: Column) -> Column:
+    """The typed value of stored column ``name`` from its cleaned text."""
     if name in INT_COLUMNS:
         return parse_int(t)
     if name in DOUBLE_COLUMNS:
@@ -98,11 +102,15 @@ def breaks_rule(name: str, raw: Column) -> Column:
     missing measure, time or flag is allowed and stays null.
     """
     t = cleaned(raw)
+    return breaks_rule_typed(name, t, typed_from_cleaned(name, t))
+
+
+def breaks_rule_typed(name: str, t: Column, value: Column) -> Column:
+    """:func:`breaks_rule` from an already cleaned text and its typed value."""
     if name in INT_COLUMNS:
-        return parse_int(t).isNull()
+        return value.isNull()
     if name in TEXT_COLUMNS:
         return F.lit(False)
-    value = parse_double(t) if name in DOUBLE_COLUMNS else parse_local_time(t)
     return t.isNotNull() & value.isNull()
 
 
@@ -129,15 +137,15 @@ def comparable_value(name: str, raw: Column) -> Column:
     and markers are null.  A one-letter tag keeps a number apart from
     text that happens to print the same.
     """
-    t = cleaned(raw)
+    return comparable_from_cleaned(name, cleaned(raw))
+
+
+def comparable_from_cleaned(name: str, t: Column) -> Column:
+    """:func:`comparable_value` from an already cleaned text."""
+    text = F.concat(F.lit("t"), t)
     if name in NUMERIC_COLUMNS:
         number = parse_double(t) + F.lit(0.0)
-        return F.when(number.isNotNull(), F.concat(F.lit("n"), number.cast("string"))).otherwise(
-            F.concat(F.lit("t"), t)
-        )
+        return F.coalesce(F.concat(F.lit("n"), number.cast("string")), text)
     if name in TIME_COLUMNS:
-        ts = parse_local_time(t)
-        return F.when(ts.isNotNull(), F.concat(F.lit("d"), ts.cast("string"))).otherwise(
-            F.concat(F.lit("t"), t)
-        )
-    return F.concat(F.lit("t"), t)
+        return F.coalesce(F.concat(F.lit("d"), parse_local_time(t).cast("string")), text)
+    return text

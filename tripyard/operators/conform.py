@@ -24,16 +24,26 @@ def parse_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Returns ``keep`` columns, the 19 typed columns, ``raw`` (a struct of
     the original texts) and ``errors`` (sorted names of failed columns).
+    Cleaning, typing and rule checks are three projections, so each
+    expression is generated once and the whole row stays in one
+    compiled stage.
     """
     keep = [c for c in (keep if keep is not None else LINEAGE) if c in rows.columns]
-    typed = [P.typed_value(c, F.col(c)).alias(c) for c in STORED_COLUMNS]
-    failed = [F.when(P.breaks_rule(c, F.col(c)), F.lit(c)) for c in sorted(STORED_COLUMNS)]
-    return rows.select(
+    step1 = rows.select(
         *keep,
-        *typed,
         F.struct(*[F.col(c) for c in STORED_COLUMNS]).alias("raw"),
-        F.array_compact(F.array(*failed)).alias("errors"),
+        *[P.cleaned(F.col(c)).alias(f"k_{c}") for c in STORED_COLUMNS],
     )
+    step2 = step1.select(
+        *keep,
+        "raw",
+        *[F.col(f"k_{c}") for c in STORED_COLUMNS],
+        *[P.typed_from_cleaned(c, F.col(f"k_{c}")).alias(c) for c in STORED_COLUMNS],
+    )
+    failed = [
+        F.when(P.breaks_rule_typed(c, F.col(f"k_{c}"), F.col(c)), F.lit(c)) for c in sorted(STORED_COLUMNS)
+    ]
+    return step2.select(*keep, *STORED_COLUMNS, "raw", F.array_compact(F.array(*failed)).alias("errors"))
 
 
 def parse_delivered(delivered: DataFrame) -> DataFrame:
