@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import conform, dedup, locations, reconcile, reports, star, trends
 from tripyard.session import prepare_session
+from tripyard.sources import landed
 from tripyard.sources.tables import read_table, read_trips
 
 
@@ -184,3 +185,16 @@ def top_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return reconcile.bronze_duplicate_groups(read_table(spark, tables_dir, "bronze_history"))
+
+
+# Whole landed files.
+
+
+def landed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return landed.landed_file_validation(read_table(spark, tables_dir, "landed_files"))
+
+
+def csv_directory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return landed.csv_text_rows(read_table(spark, tables_dir, "landed_files"))
