@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import conform, dedup, locations, reconcile, reports, star, trends
+from tripyard.operators import approx, conform, dedup, locations, reconcile, reports, star, trends
 from tripyard.session import prepare_session
 from tripyard.sources import landed
 from tripyard.sources.tables import read_table, read_trips
@@ -198,3 +198,22 @@ def landed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_directory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return landed.csv_text_rows(read_table(spark, tables_dir, "landed_files"))
+
+
+# Approximate answers.
+
+
+def approx_distinct_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_pickup_points(_trips(spark, tables_dir))
+
+
+def approx_fare_quantiles_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles_by_band(_trips(spark, tables_dir))
+
+
+def approx_duration_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles_by_hour(_trips(spark, tables_dir))
+
+
+def approx_top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_pickup_points(_trips(spark, tables_dir))
