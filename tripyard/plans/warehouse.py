@@ -6,6 +6,7 @@
     <root>/bronze/load_id=<id>/        text rows appended by each load
     <root>/silver/load_id=<id>/        typed trips appended by each load
     <root>/rejects/load_id=<id>/       rows that failed typing, with reasons
+    <root>/arrivals/load_id=<id>/      staged rows with lineage, from continuous loads
     <root>/versions/<layer>/<id>/      whole rebuilt tables (gold builds, repaired silver)
     <root>/published/                  append-only log naming the current version of a layer
 
@@ -35,6 +36,8 @@ LAYER_SCHEMAS = {
     "bronze": BRONZE_SCHEMA,
     "silver": SILVER_SCHEMA,
     "rejects": REJECTS_SCHEMA,
+    # Staged rows with their file lineage, as appended by continuous loads.
+    "arrivals": STAGED_SCHEMA,
 }
 
 PUBLISHED_SCHEMA = T.StructType(

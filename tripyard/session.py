@@ -16,7 +16,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     display of instants independent of where the job runs.  Adaptive
     execution re-plans joins from runtime sizes, splits skewed join
     partitions and coalesces small shuffle partitions.
+
+    Constraint propagation is switched off: the row fingerprints alias
+    dozens of derived columns, and joining such a frame with an aggregate
+    of itself makes the optimizer's constraint sets grow combinatorially
+    (planning alone then exhausts the driver's memory).  Join keys are
+    still filtered for nulls by the joins themselves.
     """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
