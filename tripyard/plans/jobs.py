@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import approx, conform, dedup, locations, reconcile, reports, star, trends
+from tripyard.operators import approx, conform, dedup, locations, models, reconcile, reports, star, trends
 from tripyard.session import prepare_session
 from tripyard.sources import landed
 from tripyard.sources.tables import read_table, read_trips
@@ -217,3 +217,22 @@ def approx_duration_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> D
 
 def approx_top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_pickup_points(_trips(spark, tables_dir))
+
+
+# Learned views.
+
+
+def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.pickup_hotspot_clusters(_trips(spark, tables_dir))
+
+
+def tip_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.tip_amount_model(_trips(spark, tables_dir))
+
+
+def fare_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_anomaly_flags(_trips(spark, tables_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.hourly_demand_forecast(_trips(spark, tables_dir))
