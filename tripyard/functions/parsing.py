@@ -51,7 +51,7 @@ def is_marker(t: Column) -> Column:
 def cleaned(c: Column) -> Column:
     """Trimmed text, or null when empty or a missing-value marker."""
     t = trimmed(c)
-    return F.when((t != F.lit("")) & ~is_marker(t), t)
+    return F.when(~F.upper(t).isin([*_MARKERS_UPPER, ""]), t)
 
 
 def is_number(t: Column) -> Column:
@@ -64,9 +64,11 @@ def is_local_time(t: Column) -> Column:
 
 def parse_int(t: Column) -> Column:
     """INT value of a cleaned text, or null when it is not a whole number in range."""
-    d = F.when(is_number(t), t.try_cast("decimal(38,18)"))
-    whole = (d == F.floor(d)) & d.between(INT_MIN, INT_MAX)
-    return F.when(whole, d.cast("int"))
+    d = F.when(is_number(t), t).try_cast("decimal(38,18)")
+    # try_cast to INT is null out of range and drops a fraction, so the
+    # value is whole and in range exactly when it equals the decimal.
+    i = d.try_cast("int")
+    return F.when(i == d, i)
 
 
 def parse_double(t: Column) -> Column:
@@ -106,11 +108,17 @@ def breaks_rule(name: str, raw: Column) -> Column:
 
 
 def breaks_rule_typed(name: str, t: Column, value: Column) -> Column:
-    """:func:`breaks_rule` from an already cleaned text and its typed value."""
+    """:func:`breaks_rule` from an already cleaned text and its typed value.
+
+    Every text matching the number pattern casts to a double, so for a
+    measure the pattern alone decides, without the typed value.
+    """
     if name in INT_COLUMNS:
         return value.isNull()
     if name in TEXT_COLUMNS:
         return F.lit(False)
+    if name in DOUBLE_COLUMNS:
+        return t.isNotNull() & ~is_number(t)
     return t.isNotNull() & value.isNull()
 
 

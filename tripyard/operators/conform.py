@@ -43,7 +43,16 @@ def parse_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     failed = [
         F.when(P.breaks_rule_typed(c, F.col(f"k_{c}"), F.col(c)), F.lit(c)) for c in sorted(STORED_COLUMNS)
     ]
-    return step2.select(*keep, *STORED_COLUMNS, "raw", F.array_compact(F.array(*failed)).alias("errors"))
+    # Joining the failed names and splitting them again keeps the list
+    # inside generated code; array_compact is a lambda function that
+    # Spark evaluates row by row outside the compiled stage.
+    errors = F.array_remove(F.split(F.concat_ws(",", *failed), ","), "")
+    # The parsed row leaves through a one-element inline.  A filter on
+    # ``errors`` is then not pushed below it, where it would re-parse
+    # every value inside the filter (the filter shares no work with the
+    # projection), and each value is parsed once.
+    row = F.struct(*[F.col(c) for c in keep], *[F.col(c) for c in STORED_COLUMNS], F.col("raw"), errors.alias("errors"))
+    return step2.select(F.inline(F.array(row)))
 
 
 def parse_delivered(delivered: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators import approx, conform, dedup, locations, models, reconcile, reports, star, trends
 from tripyard.session import prepare_session
 from tripyard.sources import landed
-from tripyard.sources.tables import read_table, read_trips
+from tripyard.sources.tables import read_table, read_trips, spread
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, tables_dir, "trip_records")
+    return spread(read_table(spark, tables_dir, "trip_records"))
 
 
 # Dashboard reports over typed trips.

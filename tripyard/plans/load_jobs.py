@@ -27,7 +27,7 @@ from tripyard.plans.load import (
 )
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.session import checkpoint_root, prepare_session, scratch_path
-from tripyard.sources.tables import read_table, table_path
+from tripyard.sources.tables import read_table, spread, table_path
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, seeded: bool = True) -> Warehouse:
@@ -44,7 +44,7 @@ def open_warehouse(spark: SparkSession, tables_dir: str, seeded: bool = True) ->
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_records")
+    return spread(read_table(spark, tables_dir, "trip_records"))
 
 
 def csv_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A small input can arrive as a single split (one Parquet row group),
+    which leaves typing, a CPU-bound step, on one core.  Below the
+    default parallelism the rows are dealt round-robin to that many
+    partitions; a large input already has more splits than cores and is
+    returned as is, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def require_source_columns(delivered: DataFrame) -> None:
     """Fail when a delivered frame lacks any of the 19 source columns."""
     missing = [c for c in SOURCE_COLUMNS if c not in delivered.columns]
