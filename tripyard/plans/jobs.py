@@ -184,7 +184,7 @@ def top_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return reconcile.bronze_duplicate_groups(read_table(spark, tables_dir, "bronze_history"))
+    return reconcile.bronze_duplicate_groups(spread(read_table(spark, tables_dir, "bronze_history")))
 
 
 # Whole landed files.

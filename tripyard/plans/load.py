@@ -30,7 +30,7 @@ from tripyard.operators.reconcile import unseen_rows
 from tripyard.operators.star import build_star
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.schema import GOLD_TABLES, STORED_COLUMNS
-from tripyard.sources.tables import clean_silver, require_source_columns
+from tripyard.sources.tables import clean_silver, require_source_columns, spread
 
 STAGED_KEEP = ["trip_id", "source_file", "landed_at"]
 
@@ -47,7 +47,8 @@ def _checkpoint(stop_after: str | None, step: str) -> None:
 def stage_batch(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     """Overwrite staging with the delivered rows bronze has not seen; return it as stored."""
     require_source_columns(delivered)
-    return wh.write_staging(unseen_rows(delivered, wh.read("bronze")))
+    history = wh.read("bronze")
+    return wh.write_staging(unseen_rows(delivered, spread(history) if history is not None else None))
 
 
 def _reject_identity() -> F.Column:
@@ -152,7 +153,7 @@ def rebuild_silver_from_bronze(wh: Warehouse, bronze: DataFrame) -> DataFrame:
     Returns the new silver as stored.  The history's own row ids play no
     part: trips get content ids, so equal values are one trip.
     """
-    parsed = parse_rows(bronze.withColumn("source_file", F.lit(None).cast("string")).withColumn(
+    parsed = parse_rows(spread(bronze).withColumn("source_file", F.lit(None).cast("string")).withColumn(
         "landed_at", F.lit(None).cast("timestamp")), keep=STAGED_KEEP)
     load_id = new_id()
     wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
