@@ -17,6 +17,7 @@ ORDERED = [
     "monthly_vendor_summary",
     "trip_duration_by_hour",
     "missing_position_by_month",
+    "fare_component_mismatch",
     "top_pickup_points",
     "top_od_pairs",
 ]
@@ -61,3 +62,27 @@ def test_top_k_breaks_ties_by_coordinates_and_keeps_zero_position(spark):
         (2, 0.0, 0.0, 2),
         (3, -74.0, 40.7, 1),
     ]
+
+
+def test_fare_component_mismatch_checks_only_complete_trips(spark):
+    ts = dt.datetime(2031, 3, 1, 8, 0)
+    parts = dict(fare_amount=10.0, extra=0.5, mta_tax=0.5, tip_amount=2.0, tolls_amount=0.0, improvement_surcharge=0.3)
+    rows = [
+        trip(trip_id="exact", pickup_datetime=ts, total_amount=13.3, **parts),
+        trip(trip_id="within-tolerance", pickup_datetime=ts, total_amount=13.304, **parts),
+        trip(trip_id="off", pickup_datetime=ts, total_amount=15.3, **parts),
+        # A refund: every part negative, the total matching them.
+        trip(trip_id="refund", pickup_datetime=ts, total_amount=-13.3, **{k: -v for k, v in parts.items()}),
+        # Odd rows: a missing tip and a NaN toll cannot be checked; no pickup time is left out.
+        trip(trip_id="no-tip", pickup_datetime=ts, total_amount=99.0, **{**parts, "tip_amount": None}),
+        trip(trip_id="nan-toll", pickup_datetime=ts, total_amount=99.0, **{**parts, "tolls_amount": float("nan")}),
+        trip(trip_id="no-time", pickup_datetime=None, total_amount=99.0, **parts),
+    ]
+    from tripyard.sources.tables import clean_silver
+
+    out = trends.fare_component_mismatch(clean_silver(frame(spark, rows))).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.trips, r.checked_trips, r.mismatched_trips) == (6, 4, 1)
+    assert r.mismatch_share == 0.25
+    assert r.total_gap == pytest.approx(2.0)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.labels import distance_band, distance_band_order
-from tripyard.functions.measures import exact_mean, exact_total
+from tripyard.functions.measures import EXACT, exact_mean, exact_total
 from tripyard.functions.timeparts import epoch_seconds, weekday
+from tripyard.schema import MONEY_COLUMNS
 
 
 def _timed(trips: DataFrame) -> DataFrame:
@@ -116,3 +117,43 @@ def duration_seconds(trips: DataFrame) -> DataFrame:
     """Pickup hour and trip duration in seconds (DOUBLE) for trips with both times."""
     return _durations(trips).select("pick_hour", F.col("exact_seconds").cast("double").alias("duration_seconds"))
 
+
+
+# Components that make up a trip's total: every money column but the total.
+TOTAL_PARTS = [c for c in MONEY_COLUMNS if c != "total_amount"]
+
+# A total further than this from the sum of its parts (dollars) is a mismatch.
+MISMATCH_TOLERANCE = "0.005"
+
+
+def fare_component_mismatch(trips: DataFrame) -> DataFrame:
+    """Per pickup year, month and vendor: trips whose total is not the sum of its parts.
+
+    A trip is checked when its total and all six components are present;
+    it mismatches when the total differs from the components' sum by more
+    than half a cent.  Sums are exact decimals, so the figures do not
+    depend on partitioning.  ``total_gap`` adds up total minus parts over
+    the mismatched trips.
+    """
+    parts = [F.col(c).try_cast(EXACT) for c in TOTAL_PARTS]
+    total = F.col("total_amount").try_cast(EXACT)
+    checked = total.isNotNull()
+    for p in parts:
+        checked = checked & p.isNotNull()
+    gap = total - sum(parts[1:], parts[0])
+    mismatched = checked & (F.abs(gap) > F.lit(MISMATCH_TOLERANCE).cast(EXACT))
+    per_month = _timed(trips).groupBy(
+        F.year("pickup_datetime").alias("pick_year"),
+        F.month("pickup_datetime").alias("pick_month"),
+        "vendor_id",
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(checked).alias("checked_trips"),
+        F.count_if(mismatched).alias("mismatched_trips"),
+        F.coalesce(F.sum(F.when(mismatched, gap)), F.lit(0)).cast("double").alias("total_gap"),
+    )
+    share = F.when(F.col("checked_trips") > 0, F.col("mismatched_trips") / F.col("checked_trips"))
+    return per_month.select(
+        "pick_year", "pick_month", "vendor_id", "trips", "checked_trips", "mismatched_trips",
+        share.alias("mismatch_share"), "total_gap",
+    ).orderBy("pick_year", "pick_month", "vendor_id")

@@ -170,6 +170,10 @@ def missing_position_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return trends.missing_position_by_month(_trips(spark, tables_dir))
 
 
+def fare_component_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.fare_component_mismatch(_trips(spark, tables_dir))
+
+
 def trips_by_pickup_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.trips_by_pickup_point(_trips(spark, tables_dir))
 
