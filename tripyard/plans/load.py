@@ -19,6 +19,7 @@ converges to the uninterrupted result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,12 +101,18 @@ def load_batch(
     rejected_n = 0
     appended_n = 0
     if staged_n > 0:
-        parsed = parse_rows(staged, keep=STAGED_KEEP)
-        rejected_n = parsed.where(F.size("errors") > 0).count()
-        wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
-        _checkpoint(stop_after, "rejects")
-        fresh = new_silver_rows(conformed(parsed, keep=[]), wh.read("silver"))
-        wh.append("silver", fresh, load_id)
+        # The batch is typed once and kept for the count, the rejects and
+        # silver; it is a delta read back from staging, so a lost block is
+        # recomputed from stored files.
+        parsed = parse_rows(staged, keep=STAGED_KEEP).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected_n = parsed.where(F.size("errors") > 0).count()
+            wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
+            _checkpoint(stop_after, "rejects")
+            fresh = new_silver_rows(conformed(parsed, keep=[]), wh.read("silver"))
+            wh.append("silver", fresh, load_id)
+        finally:
+            parsed.unpersist()
         appended_n = wh.appended_by("silver", load_id).count()
         _checkpoint(stop_after, "silver")
         wh.append("bronze", staged, load_id)
