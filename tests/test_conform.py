@@ -17,6 +17,7 @@ NAMES = [
     "rejected_trip_rows",
     "reject_reason_summary",
     "delivery_lateness_by_file",
+    "clock_fault_trips",
     "batch_dedup_trips",
     "keyed_last_write_wins",
     "raw_quality_profile",
@@ -30,7 +31,9 @@ def test_matches_reference(spark, mid_dir, name):
     assert_same_rows(df, mid_dir, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["conform_trip_records", "rejected_trip_rows", "keyed_last_write_wins"])
+@pytest.mark.parametrize(
+    "name", ["conform_trip_records", "rejected_trip_rows", "keyed_last_write_wins", "clock_fault_trips"]
+)
 def test_matches_reference_on_odd_tables(spark, data_dir, name):
     odd = f"{data_dir}/odd"
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
@@ -149,3 +152,23 @@ def test_profile_columns_add_up(spark, mid_dir):
     assert len(out) == 19
     for r in out:
         assert r.null_values + r.marker_values + r.bad_values + r.clean_values == r.rows
+
+
+def test_clock_faults_count_future_and_year_old_pickups(spark):
+    # Arrival is 2031-04-01 UTC.
+    rows = delivered(
+        spark,
+        {},
+        {"tpep_pickup_datetime": "2031-04-01 23:59:59"},
+        {"tpep_pickup_datetime": "2031-04-02 00:00:00"},
+        {"tpep_pickup_datetime": "2030-04-01 00:00:00"},
+        {"tpep_pickup_datetime": "2030-03-31 23:59:59"},
+        # Odd rows: a missing pickup time and a row rejected for its vendor.
+        {"tpep_pickup_datetime": None},
+        {"VendorID": "two", "tpep_pickup_datetime": "2040-01-01 00:00:00"},
+    )
+    out = conform.clock_fault_trips(rows).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.timed_rows, r.future_pickups, r.stale_pickups) == (5, 1, 1)
+    assert r.fault_share == pytest.approx(0.4)

@@ -155,6 +155,31 @@ def delivery_lateness_by_file(delivered: DataFrame) -> DataFrame:
     )
 
 
+def clock_fault_trips(delivered: DataFrame, max_age_days: int = 365) -> DataFrame:
+    """Per delivered file: typed pickups dated after its arrival or too long before it.
+
+    A trip cannot be delivered before it happens, and one delivered more
+    than ``max_age_days`` after its pickup points at a faulty meter clock
+    rather than a late file.  Days are counted between the pickup's
+    wall-clock date and the arrival date in UTC.  One group-by over the
+    typed rows, partial per task.
+    """
+    parsed = parse_delivered(delivered)
+    timed = (F.size("errors") == 0) & F.col("pickup_datetime").isNotNull()
+    lag = F.date_diff(utc_date(F.col("landed_at")), F.to_date("pickup_datetime"))
+    per_file = parsed.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if(timed).alias("timed_rows"),
+        F.count_if(timed & (lag < 0)).alias("future_pickups"),
+        F.count_if(timed & (lag > max_age_days)).alias("stale_pickups"),
+    )
+    faults = F.col("future_pickups") + F.col("stale_pickups")
+    return per_file.select(
+        "source_file", "landed_at", "timed_rows", "future_pickups", "stale_pickups",
+        F.when(F.col("timed_rows") > 0, faults / F.col("timed_rows")).alias("fault_share"),
+    )
+
+
 def repeated_line_counts(delivered: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows on the exact texts, and repeats.
 

@@ -135,6 +135,10 @@ def delivery_lateness_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
     return conform.delivery_lateness_by_file(_delivered(spark, tables_dir))
 
 
+def clock_fault_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.clock_fault_trips(_delivered(spark, tables_dir))
+
+
 def batch_dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.batch_dedup_trips(conform.conform_trip_records(_delivered(spark, tables_dir)))
 
