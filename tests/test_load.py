@@ -126,3 +126,26 @@ def test_readers_keep_previous_gold_until_publish(spark, scratch):
         load_batch(wh, batch_2(spark), stop_after="fact_table")
     assert wh.current("gold").version == before
     assert read_gold(wh)["fact_table"].count() == 6
+
+
+def test_bronze_rows_missing_from_the_index_still_count_as_seen(spark, scratch):
+    from tripyard.plans.load import SEED_INDEX, stage_batch
+    from tripyard.plans.warehouse import new_id
+
+    seed = f"{scratch}/seed"
+    wh0 = Warehouse(spark, f"{scratch}/first")
+    load_batch(wh0, batch_1(spark), build_gold=False)
+    wh0.read("bronze").write.parquet(seed)
+
+    wh = Warehouse(spark, f"{scratch}/wh", bronze_seed=seed)
+    wh.ensure("bronze")
+    assert stage_batch(wh, batch_1(spark)).count() == 0
+    assert wh.load_ids("bronze_index") == {SEED_INDEX}
+    # Bronze rows appended without their index entries, as after a stop between the two writes.
+    staged = stage_batch(wh, batch_2(spark))
+    n = staged.count()
+    assert n > 0
+    wh.append("bronze", staged, new_id())
+    assert stage_batch(wh, batch_2(spark)).count() == 0
+    assert stage_batch(wh, batch_1(spark).unionByName(batch_2(spark))).count() == 0
+    assert wh.load_ids("bronze_index") == {SEED_INDEX}

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tripyard.functions.keys import content_fingerprint
 from tripyard.operators.conform import conformed, parse_rows, rejected
 from tripyard.operators.dedup import distinct_trips, normalized_typed, trip_id
-from tripyard.operators.reconcile import unseen_rows
+from tripyard.operators.reconcile import unseen_by_fingerprint, with_value_fingerprint
 from tripyard.operators.star import build_star
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.schema import GOLD_TABLES, STORED_COLUMNS
@@ -45,11 +45,43 @@ def _checkpoint(stop_after: str | None, step: str) -> None:
         raise LoadStopped(step)
 
 
+# Load id under which the seed history's fingerprints are indexed; it sorts before every load.
+SEED_INDEX = "00000000T000000000000-seed"
+
+
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """The value fingerprint column of text rows under stored names."""
+    return with_value_fingerprint(rows.select(*STORED_COLUMNS)).select("fp")
+
+
+def seen_fingerprints(wh: Warehouse) -> DataFrame | None:
+    """Value fingerprints of every bronze row, or None when bronze does not exist.
+
+    Each load indexes the fingerprints of the rows it appends, and the
+    seed history is indexed on first use, so a load reads one 16-byte
+    column instead of re-deriving fingerprints from the whole history.
+    Bronze parts the index does not cover (a load stopped between its
+    two writes) are fingerprinted on the fly, so the answer never depends
+    on the index being complete.
+    """
+    history = wh.read("bronze", include_load_id=True)
+    if history is None:
+        return None
+    covered = wh.load_ids("bronze_index")
+    if wh.seeds.get("bronze") and wh.current("bronze") is None and SEED_INDEX not in covered:
+        seed = history.where(F.col("load_id").isNull())
+        wh.append("bronze_index", fingerprints(spread(seed)), SEED_INDEX)
+        covered.add(SEED_INDEX)
+    uncovered = history.where(F.col("load_id").isNotNull() & ~F.col("load_id").isin(sorted(covered)))
+    seen = fingerprints(uncovered)
+    index = wh.read("bronze_index")
+    return seen if index is None else index.unionByName(seen)
+
+
 def stage_batch(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     """Overwrite staging with the delivered rows bronze has not seen; return it as stored."""
     require_source_columns(delivered)
-    history = wh.read("bronze")
-    return wh.write_staging(unseen_rows(delivered, spread(history) if history is not None else None))
+    return wh.write_staging(unseen_by_fingerprint(delivered, seen_fingerprints(wh)))
 
 
 def _reject_identity() -> F.Column:
@@ -116,6 +148,7 @@ def load_batch(
         appended_n = wh.appended_by("silver", load_id).count()
         _checkpoint(stop_after, "silver")
         wh.append("bronze", staged, load_id)
+        wh.append("bronze_index", fingerprints(staged), load_id)
         _checkpoint(stop_after, "bronze")
     counts += [("rejected", rejected_n), ("silver_appended", appended_n), ("bronze_appended", staged_n)]
 

@@ -4,6 +4,7 @@
 
     <root>/staging/                    the batch being loaded (overwritten per load)
     <root>/bronze/load_id=<id>/        text rows appended by each load
+    <root>/bronze_index/load_id=<id>/  value fingerprints of those rows (and of the seed history)
     <root>/silver/load_id=<id>/        typed trips appended by each load
     <root>/rejects/load_id=<id>/       rows that failed typing, with reasons
     <root>/arrivals/load_id=<id>/      staged rows with lineage, from continuous loads
@@ -38,6 +39,8 @@ LAYER_SCHEMAS = {
     "rejects": REJECTS_SCHEMA,
     # Staged rows with their file lineage, as appended by continuous loads.
     "arrivals": STAGED_SCHEMA,
+    # 16-byte value fingerprints of bronze rows, one partition per load.
+    "bronze_index": T.StructType([T.StructField("fp", T.BinaryType(), False)]),
 }
 
 PUBLISHED_SCHEMA = T.StructType(
@@ -135,6 +138,18 @@ class Warehouse:
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return out if include_load_id else out.drop("load_id")
 
+    def load_ids(self, layer: str) -> set[str]:
+        """Ids of the loads that appended to a layer, from the file listing alone."""
+        appends = self._appends(layer, None)
+        if appends is None:
+            return set()
+        return {
+            part[len("load_id="):]
+            for path in appends.inputFiles()
+            for part in path.split("/")
+            if part.startswith("load_id=")
+        }
+
     def appended_by(self, layer: str, load_id: str) -> DataFrame | None:
         """Rows a given load appended to a layer."""
         appends = self._appends(layer, None)
