@@ -18,6 +18,7 @@ from tripyard.operators.star import DIMENSIONS, build_star, lookup_keys, number_
 from tripyard.plans.load import (
     LoadStopped,
     counts_frame,
+    fingerprints,
     load_batch,
     read_gold,
     rebuild_silver_from_bronze,
@@ -52,7 +53,9 @@ def csv_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = open_warehouse(spark, tables_dir)
     wh.ensure("bronze")
     staged = stage_batch(wh, _batch(spark, tables_dir))
-    wh.append("bronze", staged, new_id())
+    load_id = new_id()
+    wh.append("bronze", staged, load_id)
+    wh.append("bronze_index", fingerprints(staged), load_id)
     return staged
 
 
