@@ -54,9 +54,12 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     return with_value_fingerprint(rows.select(*STORED_COLUMNS)).select("fp")
 
 
-def seen_fingerprints(wh: Warehouse) -> DataFrame | None:
+def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | None:
     """Value fingerprints of every bronze row, or None when bronze does not exist.
 
+    With ``before``, only rows of the seed and of loads whose id sorts
+    before it count, so a replayed micro-batch ignores its own output.
+
     Each load indexes the fingerprints of the rows it appends, and the
     seed history is indexed on first use, so a load reads one 16-byte
     column instead of re-deriving fingerprints from the whole history.
@@ -67,15 +70,22 @@ def seen_fingerprints(wh: Warehouse) -> DataFrame | None:
     history = wh.read("bronze", include_load_id=True)
     if history is None:
         return None
+    if before is not None:
+        history = history.where(F.col("load_id").isNull() | (F.col("load_id") < F.lit(before)))
     covered = wh.load_ids("bronze_index")
     if wh.seeds.get("bronze") and wh.current("bronze") is None and SEED_INDEX not in covered:
         seed = history.where(F.col("load_id").isNull())
         wh.append("bronze_index", fingerprints(spread(seed)), SEED_INDEX)
         covered.add(SEED_INDEX)
+    if before is not None:
+        covered = {c for c in covered if c < before}
     uncovered = history.where(F.col("load_id").isNotNull() & ~F.col("load_id").isin(sorted(covered)))
     seen = fingerprints(uncovered)
-    index = wh.read("bronze_index")
-    return seen if index is None else index.unionByName(seen)
+    index = wh.read("bronze_index", include_load_id=True)
+    if index is None:
+        return seen
+    indexed = index.where(F.col("load_id").isin(sorted(covered))).select("fp")
+    return indexed.unionByName(seen)
 
 
 def stage_batch(wh: Warehouse, delivered: DataFrame) -> DataFrame:
