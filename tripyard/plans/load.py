@@ -89,9 +89,12 @@ def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | N
 
 
 def stage_batch(wh: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Overwrite staging with the delivered rows bronze has not seen; return it as stored."""
+    """Overwrite staging with the delivered rows bronze has not seen; return it as stored.
+
+    Staged rows carry their value fingerprint (``fp``) for the index.
+    """
     require_source_columns(delivered)
-    return wh.write_staging(unseen_by_fingerprint(delivered, seen_fingerprints(wh)))
+    return wh.write_staging(unseen_by_fingerprint(delivered, seen_fingerprints(wh), keep_fingerprint=True))
 
 
 def _reject_identity() -> F.Column:
@@ -158,7 +161,7 @@ def load_batch(
         appended_n = wh.appended_by("silver", load_id).count()
         _checkpoint(stop_after, "silver")
         wh.append("bronze", staged, load_id)
-        wh.append("bronze_index", fingerprints(staged), load_id)
+        wh.append("bronze_index", staged.select("fp"), load_id)
         _checkpoint(stop_after, "bronze")
     counts += [("rejected", rejected_n), ("silver_appended", appended_n), ("bronze_appended", staged_n)]
 

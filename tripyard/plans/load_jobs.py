@@ -18,7 +18,6 @@ from tripyard.operators.star import DIMENSIONS, build_star, lookup_keys, number_
 from tripyard.plans.load import (
     LoadStopped,
     counts_frame,
-    fingerprints,
     load_batch,
     read_gold,
     rebuild_silver_from_bronze,
@@ -55,8 +54,8 @@ def csv_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = stage_batch(wh, _batch(spark, tables_dir))
     load_id = new_id()
     wh.append("bronze", staged, load_id)
-    wh.append("bronze_index", fingerprints(staged), load_id)
-    return staged
+    wh.append("bronze_index", staged.select("fp"), load_id)
+    return staged.drop("fp")
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

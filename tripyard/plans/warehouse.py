@@ -43,6 +43,10 @@ LAYER_SCHEMAS = {
     "bronze_index": T.StructType([T.StructField("fp", T.BinaryType(), False)]),
 }
 
+# Staging: the batch's staged rows with the value fingerprint the reconciliation derived,
+# kept so the load can index what it appends to bronze without deriving it again.
+STAGING_SCHEMA = T.StructType(list(STAGED_SCHEMA.fields) + [T.StructField("fp", T.BinaryType(), True)])
+
 PUBLISHED_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType(), False),
@@ -176,11 +180,11 @@ class Warehouse:
 
     def write_staging(self, staged: DataFrame) -> DataFrame:
         """Overwrite staging with a batch (also an empty one) and read it back."""
-        staged.select(*STAGED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.path("staging"))
+        staged.select(*STAGING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.path("staging"))
         return self.staging()
 
     def staging(self) -> DataFrame:
-        return self.spark.read.schema(STAGED_SCHEMA).parquet(self.path("staging"))
+        return self.spark.read.schema(STAGING_SCHEMA).parquet(self.path("staging"))
 
     # Versions.
 
