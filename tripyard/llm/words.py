@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ROWS = 512
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,7 +80,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
 
 
 def chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``most`` bytes of text, or one longer text, each.
+    """Slices of ``batch`` with about ``most`` bytes of text, or one longer text, and few rows each.
 
     Working arrays are several times as large as the text they describe;
     slices keep them small however long the texts of a batch are.
@@ -87,7 +88,7 @@ def chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_BYTES)
     _, bounds = text_bytes(batch.column(column))
     lo = 0
     while lo < batch.num_rows:
-        hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + most, side="right")) - 1)
+        hi = max(lo + 1, min(lo + CHUNK_ROWS, int(np.searchsorted(bounds, bounds[lo] + most, side="right")) - 1))
         yield batch.slice(lo, hi - lo)
         lo = hi
 
