@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import language_id, near_dedup
+from tripyard.llm import language_id, near_dedup, quality_passages, quality_rules
 from tripyard.sources.tables import read_table
 
+#: Quality score from which a document counts as good.
+GOOD_FROM = 0.7
+
 
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of all documents that no model learns from."""
@@ -25,3 +28,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out(F.col("doc_id"))))
     found = language_id.identify(documents, model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    documents, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    trees = quality_rules.train(documents, labels.where(~held_out(F.col("doc_id"))))
+    return quality_rules.apply_rules(documents, trees)
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labelled documents that are not held out."""
+    documents, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = quality_passages.train(documents, labels.where(~held_out(F.col("doc_id"))))
+    scored = quality_passages.score(documents, model)
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.training import sampled
+from tripyard.llm.training import sampled_evenly
 from tripyard.llm.words import LOWER, chunks, text_bytes
 
 BUCKETS = 2048
@@ -97,7 +97,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
                 rows = ngram_profile(part["text"]).astype(np.float32)
                 yield pa.record_batch({"lang": part["lang"], "profile": pa.array([r.tobytes() for r in rows])})
 
-    sample = sampled(labelled.where("text is not null"), "doc_id", "lang", per_language)
+    sample = sampled_evenly(labelled.where("text is not null"), "doc_id", "lang", per_language)
     rows = sample.select("text", "lang").mapInArrow(profiles, "lang string, profile binary").collect()
     if not rows:
         return None
