@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import language_id, near_dedup, quality_passages, quality_rules
+from tripyard.llm import language_id, main_text, near_dedup, quality_passages, quality_rules
 from tripyard.sources.tables import read_table
 
 #: Quality score from which a document counts as good.
@@ -44,3 +44,8 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = quality_passages.score(documents, model)
     predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract(read_table(spark, sf_dir, "pages"))
