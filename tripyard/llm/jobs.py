@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import language_id, main_text, near_dedup, quality_passages, quality_rules
+from tripyard.llm import language_id, main_text, near_dedup, quality_passages, quality_rules, secret_scan
 from tripyard.sources.tables import read_table
 
 #: Quality score from which a document counts as good.
@@ -49,3 +49,16 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.extract(read_table(spark, sf_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = secret_scan.scan(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["rank"] == secret_scan.KINDS.index(kind))).cast("long")
+    spans = F.array_sort(F.concat("base", "added"), secret_scan.by_start)
+    return found.select(
+        F.col("doc_id").cast("long"),
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secret_scan.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.listed(spans).alias("spans"),
+    )
