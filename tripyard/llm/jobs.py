@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import language_id, main_text, near_dedup, quality_passages, quality_rules, secret_scan
+from tripyard.llm import (
+    chat_format,
+    language_id,
+    main_text,
+    mixing,
+    near_dedup,
+    quality_passages,
+    quality_rules,
+    secret_scan,
+    vector_search,
+)
 from tripyard.sources.tables import read_table
 
 #: Quality score from which a document counts as good.
@@ -62,3 +72,37 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         secret_scan.listed(spans).alias("spans"),
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted into training windows, and digests of what reading the windows back gives."""
+    read = chat_format.read_back(chat_format.format_windows(conversations))
+    digest = lambda name: F.sha2(F.col(name).cast("binary"), 256)
+    return read.select(
+        "conv_id",
+        "n_turns",
+        digest("turns").alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of all sources by weight."""
+    mixed = mixing.mix(read_table(spark, sf_dir, "documents"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select(F.col("doc_id").cast("long"), "size", "source_size", "target", taken, "source", "copies")
+
+
+def _steps(x: Column) -> Column:
+    """Whole steps of 1/256 in ``x``, as double; a value that is not finite stays so."""
+    scaled = x.cast("double") * 256
+    return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest-scoring other vectors for every fiftieth vector, in whole steps of 1/256."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    scaled = F.transform("embedding", _steps)
+    return vector_search.top_k(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0)
