@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tripyard.llm import (
     main_text,
     mixing,
     near_dedup,
+    packing,
     quality_passages,
     quality_rules,
     secret_scan,
@@ -106,3 +110,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "embeddings")
     scaled = F.transform("embedding", _steps)
     return vector_search.top_k(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, sf_dir, "documents"), word_tokenizer())
+
+
+def word_tokenizer(folder: str | None = None) -> str:
+    """The content of the word tokenizer's file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")

@@ -158,3 +158,13 @@ def mix(documents: DataFrame) -> DataFrame:
     copies = F.coalesce(F.floor(F.col("part") / F.col("held")) + extra, F.lit(0))
     out = out.select("doc_id", "source", "size", copies.alias("copies"))
     return out.join(targets, _same(out, targets, "source")).drop(targets["source"])
+
+
+def repeat_documents(documents: DataFrame) -> DataFrame:
+    """The mix itself: each row of ``documents`` as often as ``mix`` says, all columns kept.
+
+    Rows that share a ``doc_id`` are repeated alike.
+    """
+    copies = mix(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    copies = copies.where("copies > 0").select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), "copies")))
+    return documents.join(copies, documents["doc_id"].eqNullSafe(copies["id"])).select(documents["*"])

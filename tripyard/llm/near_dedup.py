@@ -203,3 +203,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))
     found = found.select("doc_id", "n_shingles", component.alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row left of each near-duplicate group, all columns kept.
+
+    Of rows that repeat a ``doc_id`` one stays.  Rows without an id all stay.
+    """
+    kept = near_duplicates(documents, shingle_words, percent).where("kept and doc_id is not null").select("doc_id")
+    chosen = documents.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return chosen.union(documents.where("doc_id is null"))

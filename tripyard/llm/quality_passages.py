@@ -176,3 +176,16 @@ def score(documents: DataFrame, model: PassageModel | None) -> DataFrame:
                 yield pa.record_batch({"doc_id": part["doc_id"], "score": pa.array(scores)})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(documents: DataFrame, model: PassageModel | None, least: float) -> DataFrame:
+    """The rows of ``documents`` that score at least ``least``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                if model is not None:
+                    part = part.filter(pa.array(model.forward(*passage_features(part["text"]))["score"] >= least))
+                yield part
+
+    return documents.mapInArrow(run, documents.schema)

@@ -67,7 +67,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def find_words(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts between ``bounds``; a word is also cut before every byte marked in ``cuts``."""
     inside = ~SPACE[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -75,6 +76,9 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     edges = bounds[:-1][np.diff(bounds) > 0]
     begins[edges] = inside[edges]
     finishes[edges[1:] - 1] = inside[edges[1:] - 1]
+    if cuts is not None:
+        begins |= cuts
+        finishes[:-1] |= cuts[1:]
     starts = np.flatnonzero(begins)
     return Words(data, bounds, starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, bounds))
 
