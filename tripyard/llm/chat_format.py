@@ -22,13 +22,20 @@ OPEN, OPENED, CLOSE = "### ", " ###\n", "</turn>\n"
 TURN = r"(?s)^### (.*?) ###\n(.*)$"
 
 
+#: A backslash and a letter stand for each character that can start a mark, so marks never occur inside a text.
+ESCAPES = [("\\", "\\b"), ("<", "\\l"), ("#", "\\h")]
+
+
 def escaped(text: Column) -> Column:
-    """``text`` with a backslash before every character that can start a mark."""
-    return F.regexp_replace(text, r"([\\<#])", r"\\$1")
+    for plain, code in ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    for plain, code in reversed(ESCAPES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return text
 
 
 def _with_masks(parts: Column, repeated: Column) -> Column:
