@@ -28,20 +28,25 @@ def _rewired(edges: DataFrame, upward: bool) -> DataFrame:
     return out.where("node <> to").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge at most and none leads to a node that leads on."""
+    ends = edges.select("node", F.lit(1).alias("out")).union(edges.select("to", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return ends.where("out > 1 or (out > 0 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` for every node of ``edges`` (columns ``a`` and ``b``, both long).
 
     A component is named by its smallest node.  Large-star and small-star
-    steps alternate until the edges no longer change; by then every node
-    points straight at its component's name.  The number of steps grows
-    with the logarithm of the longest path, and edges never outnumber
-    those of the input.  Edges with a null end are ignored.
+    steps alternate until every node points straight at its component's
+    name.  The number of steps grows with the logarithm of the longest path,
+    and edges never outnumber those of the input.  Edges with a null end are
+    ignored.
     """
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-    now, before = saved(now.distinct(), "links"), None
-    digest = [F.count("*"), F.bit_xor(F.xxhash64("node", "to"))]
-    while (state := tuple(now.agg(*digest).first())) != before:
-        before = state
+    now = saved(now.distinct(), "links")
+    while not _settled(now):
         now = saved(_rewired(_rewired(now, True), False), "links")
     names = now.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return now.select("node", F.col("to").alias("component")).union(names)
