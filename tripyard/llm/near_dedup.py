@@ -185,7 +185,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     needed = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("size") / BLOCK_SHINGLES)).cast("int")
     members = members.join(totals.select("family", needed.alias("blocks")), "family").drop("n_shingles")
     schema = "doc_id long, family long, blocks int, shingles binary"
-    sets = texts.join(members, "doc_id").mapInArrow(_set_rows(shingle_words), schema)
+    sets = texts.join(members.hint("merge"), "doc_id").mapInArrow(_set_rows(shingle_words), schema)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
