@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.formats import dollars, miles, thousands
 from tripyard.functions.labels import BAND_LABELS, distance_band, payment_label, rate_code_label
-from tripyard.functions.measures import EXACT, exact_mean, exact_total
+from tripyard.functions.measures import EXACT, exact_mean, exact_total, large, ordinary
 
 def pick_hour():
     """Hour 0..23 of the wall-clock pickup time."""
@@ -180,15 +180,17 @@ def summary_stats(trips: DataFrame) -> DataFrame:
     by_distance = trips.groupBy((F.col("trip_distance") + F.lit(0.0)).alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("trip_distance").alias("n_distance"),
-        F.sum(F.col("trip_distance").try_cast(EXACT)).alias("distance"),
-        F.sum(F.col("total_amount").try_cast(EXACT)).alias("revenue"),
+        F.sum(ordinary(F.col("trip_distance"))).alias("distance"),
+        F.sum(large(F.col("trip_distance"))).alias("large_distance"),
+        F.sum(ordinary(F.col("total_amount"))).alias("revenue"),
+        F.sum(large(F.col("total_amount"))).alias("large_revenue"),
     )
-    d = F.col("d").try_cast(EXACT)
+    both = lambda name: F.coalesce(F.sum(name).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(f"large_{name}"), F.lit(0.0))
     return by_distance.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_trips"),
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
-        (F.sum(d).cast("double") / F.count(d)).alias("avg_distance"),
-        (F.sum("distance").cast("double") / F.sum("n_distance")).alias("avg_trip_distance"),
+        both("revenue").alias("total_revenue"),
+        exact_mean(F.col("d")).alias("avg_distance"),
+        F.try_divide(both("distance"), F.sum("n_distance")).alias("avg_trip_distance"),
     )
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import approx, conform, dedup, locations, models, reconcile, reports, star, trends
-from tripyard.session import prepare_session
+from tripyard.plans.warehouse import Warehouse, new_id
+from tripyard.session import prepare_session, scratch_path
 from tripyard.sources import landed
 from tripyard.sources.tables import read_table, read_trips, spread
 
@@ -73,39 +74,48 @@ def summary_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.summary_formatted(reports.summary_stats(_trips(spark, tables_dir)))
 
 
-# Gold star tables, built from typed trips without being stored.
+# Gold star tables, built from typed trips, written to a warehouse and read back.
+
+
+def _stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    version = new_id()
+    path = wh.version_path(table, version)
+    star.build_star(_trips(spark, tables_dir))[table].write.parquet(path)
+    wh.publish(table, version, path)
+    return spark.read.parquet(wh.current(table).path)
 
 
 def datetime_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["datetime_dim"]
+    return _stored(spark, tables_dir, "datetime_dim")
 
 
 def passenger_count_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["passenger_count_dim"]
+    return _stored(spark, tables_dir, "passenger_count_dim")
 
 
 def trip_distance_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["trip_distance_dim"]
+    return _stored(spark, tables_dir, "trip_distance_dim")
 
 
 def payment_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["payment_type_dim"]
+    return _stored(spark, tables_dir, "payment_type_dim")
 
 
 def rate_code_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["rate_code_dim"]
+    return _stored(spark, tables_dir, "rate_code_dim")
 
 
 def pickup_location_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["pickup_location_dim"]
+    return _stored(spark, tables_dir, "pickup_location_dim")
 
 
 def dropoff_location_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["dropoff_location_dim"]
+    return _stored(spark, tables_dir, "dropoff_location_dim")
 
 
 def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_star(_trips(spark, tables_dir))["fact_table"]
+    return _stored(spark, tables_dir, "fact_table")
 
 
 # Typing and accounting of delivered rows.

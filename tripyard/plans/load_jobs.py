@@ -26,6 +26,7 @@ from tripyard.plans.load import (
     stage_batch,
 )
 from tripyard.plans.warehouse import Warehouse, new_id
+from tripyard.schema import SILVER_SCHEMA
 from tripyard.session import checkpoint_root, prepare_session, scratch_path
 from tripyard.sources.tables import read_table, spread, table_path
 
@@ -78,7 +79,7 @@ def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = open_warehouse(spark, tables_dir, seeded=False)
     load_batch(wh, _batch(spark, tables_dir))
     silver = wh.read("silver")
-    return silver if silver is not None else spark.createDataFrame([], "trip_id string")
+    return silver if silver is not None else spark.createDataFrame([], SILVER_SCHEMA)
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "silver") -> DataFrame:

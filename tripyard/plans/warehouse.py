@@ -132,7 +132,8 @@ class Warehouse:
         if version is not None:
             base = self.spark.read.schema(schema).parquet(version.path)
         elif self.seeds.get(layer):
-            base = self.spark.read.parquet(self.seeds[layer]).select(*schema.fieldNames())
+            base = read_parquet_or_none(self.spark, self.seeds[layer])
+            base = base if base is None else base.select(*schema.fieldNames())
         appends = self._appends(layer, version.through_load if version else None)
         if base is not None:
             base = base.withColumn("load_id", F.lit(None).cast("string"))
