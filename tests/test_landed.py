@@ -81,3 +81,19 @@ def test_reads_a_directory_of_files(spark, scratch):
     assert sorted(r.path for r in found.collect()) == ["incoming/2031-03/a.csv", "incoming/2031-03/b.txt"]
     rows = landed.csv_text_rows(found).collect()
     assert len(rows) == 2 and {r.path for r in rows} == {"incoming/2031-03/a.csv"}
+
+
+def test_unnamed_header_columns_keep_their_place(spark):
+    df = files(spark, ("incoming/2031-03/a.csv", f"{HEADER}\n{LINE}\n"), ("incoming/2031-03/b.csv", f",{HEADER}\n0,{LINE}\n"))
+    rows = [tuple(r)[1:] for r in landed.csv_text_rows(df).collect()]
+    assert len(rows) == 2 and rows[0] == rows[1]
+    assert [c.extra_columns for c in landed.landed_file_validation(df).collect()] == [[], []]
+
+
+def test_long_quoted_fields_and_quotes_left_open(spark):
+    long = LINE.replace(",N,", ',"' + '""' * 10_000 + ',",')
+    left_open = LINE.rsplit(",", 1)[0] + ',"9.8'
+    df = files(spark, ("incoming/2031-03/a.csv", f"{HEADER}\n{long}\n{left_open}\n"))
+    rows = sorted(landed.csv_text_rows(df).collect(), key=lambda r: len(r.store_and_fwd_flag))
+    assert [r.store_and_fwd_flag for r in rows] == ["N", '"' * 10_000 + ","]
+    assert [r.total_amount for r in rows] == ['"9.8', "9.8"]

@@ -3,7 +3,7 @@ WITH f AS (
   SELECT path, list_transform(string_split(content, chr(10)), lambda x: regexp_replace(x, chr(13) || '$', '')) AS lines
   FROM landed_files WHERE regexp_full_match(path, 'incoming/[^/]+/[^/]+\.csv')
 ), h AS (
-  SELECT path, list_filter(list_transform(string_split(lines[1], ','), lambda x: trim(x)), lambda x: x <> '') AS header,
+  SELECT path, list_transform(string_split(lines[1], ','), lambda x: trim(x)) AS header,
          unnest(list_filter(lines[2:], lambda x: x <> '')) AS line
   FROM f
 ), r AS (

@@ -21,8 +21,10 @@ from tripyard.schema import CSV_NULL_MARKERS, SOURCE_COLUMNS, STORED_FROM_SOURCE
 # its name ends in .csv (case-sensitive).
 SCOPE_PATTERN = r"^incoming/[^/]+/[^/]+\.csv$"
 
-# Commas that are not inside a double-quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas in double quotes belong to the field,
+# and a quote that is never closed runs to the end of the line.  The possessive
+# repeats never step back, so long quoted fields take neither time nor stack.
+FIELD = r',([^",]*+(?:"[^"]*+(?:"[^",]*+|$))*+)'
 
 TEXT_ROW_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType(), True)]
@@ -40,9 +42,8 @@ def file_lines(content: Column) -> Column:
 
 
 def header_names(lines: Column) -> Column:
-    """Trimmed, non-empty names of the header line."""
-    names = F.transform(F.split(F.element_at(lines, 1), ","), lambda x: F.trim(x))
-    return F.filter(names, lambda x: x != F.lit(""))
+    """Trimmed names of the header line in their places; an unnamed column is an empty name."""
+    return F.transform(F.split(F.element_at(lines, 1), ","), lambda x: F.trim(x))
 
 
 def data_lines(lines: Column) -> Column:
@@ -62,7 +63,7 @@ def landed_file_validation(files: DataFrame) -> DataFrame:
     ).select(
         "path",
         F.array_sort(F.array_except(expected, F.col("header"))).alias("missing_columns"),
-        F.array_sort(F.array_except(F.col("header"), expected)).alias("extra_columns"),
+        F.array_sort(F.array_remove(F.array_except(F.col("header"), expected), "")).alias("extra_columns"),
         "data_lines",
     )
     status = (
@@ -75,7 +76,7 @@ def landed_file_validation(files: DataFrame) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     plain = F.split(line, ",", -1)
-    quoted = F.split(line, FIELD_SEPARATOR, -1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
     return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
