@@ -149,3 +149,30 @@ def test_bronze_rows_missing_from_the_index_still_count_as_seen(spark, scratch):
     assert stage_batch(wh, batch_2(spark)).count() == 0
     assert stage_batch(wh, batch_1(spark).unionByName(batch_2(spark))).count() == 0
     assert wh.load_ids("bronze_index") == {SEED_INDEX}
+
+
+def test_an_index_folder_left_half_written_does_not_count_as_complete(spark, scratch):
+    import os
+
+    from tripyard.plans.load import stage_batch
+
+    wh = Warehouse(spark, scratch)
+    load_id, _ = load_batch(wh, batch_1(spark), build_gold=False)
+    # As a stop during the write leaves it: some rows there, the marker not.
+    index = wh.path("bronze_index", f"load_id={load_id}")
+    wh.read("bronze_index").limit(1).write.parquet(f"{scratch}/part")
+    spark.read.parquet(f"{scratch}/part").write.mode("overwrite").parquet(index)
+    os.remove(f"{index}/_SUCCESS")
+    assert stage_batch(wh, batch_1(spark)).count() == 0
+
+
+def test_rejects_are_stored_once(spark, scratch):
+    from tripyard.operators.conform import rejected_trip_rows
+    from tripyard.plans.load import store_rejects
+
+    wh = Warehouse(spark, scratch)
+    delivered = batch_1(spark).unionByName(batch_2(spark)).withColumn("fare_amount", F.lit("no number"))
+    wanted = sorted(map(str, rejected_trip_rows(delivered).collect()))
+    assert len(wanted) > 0
+    assert sorted(map(str, store_rejects(wh, delivered).collect())) == wanted
+    assert sorted(map(str, store_rejects(wh, delivered).collect())) == wanted

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import approx, conform, dedup, locations, models, reconcile, reports, star, trends
+from tripyard.plans.load import store_rejects
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.session import prepare_session, scratch_path
 from tripyard.sources import landed
@@ -126,7 +127,8 @@ def conform_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform.rejected_trip_rows(_delivered(spark, tables_dir))
+    """Store the delivered rows that cannot be typed and return the rejects table."""
+    return store_rejects(Warehouse(spark, scratch_path(spark, "warehouse")), _delivered(spark, tables_dir))
 
 
 def raw_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

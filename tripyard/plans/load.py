@@ -20,7 +20,7 @@ converges to the uninterrupted result.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from tripyard.operators.reconcile import unseen_by_fingerprint, with_value_finge
 from tripyard.operators.star import build_star
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.schema import GOLD_TABLES, STORED_COLUMNS
-from tripyard.sources.tables import clean_silver, require_source_columns, spread
+from tripyard.sources.tables import clean_silver, require_source_columns, spread, with_stored_names
 
 STAGED_KEEP = ["trip_id", "source_file", "landed_at"]
 
@@ -54,6 +54,12 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     return with_value_fingerprint(rows.select(*STORED_COLUMNS)).select("fp")
 
 
+def index_load(wh: Warehouse, rows: DataFrame, load_id: str, delivery: Column | None = None) -> None:
+    """Index the fingerprints (``fp``) of the rows a load appends to bronze."""
+    delivery = F.lit(None) if delivery is None else delivery
+    wh.append("bronze_index", rows.select("fp", delivery.cast("string").alias("delivery")), load_id)
+
+
 def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | None:
     """Value fingerprints of every bronze row, or None when bronze does not exist.
 
@@ -64,7 +70,7 @@ def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | N
     seed history is indexed on first use, so a load reads one 16-byte
     column instead of re-deriving fingerprints from the whole history.
     Bronze parts the index does not cover (a load stopped between its
-    two writes) are fingerprinted on the fly, so the answer never depends
+    two writes, or within the second) are fingerprinted on the fly, so the answer never depends
     on the index being complete.
     """
     history = wh.read("bronze", include_load_id=True)
@@ -72,19 +78,19 @@ def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | N
         return None
     if before is not None:
         history = history.where(F.col("load_id").isNull() | (F.col("load_id") < F.lit(before)))
-    covered = wh.load_ids("bronze_index")
+    covered = wh.complete_loads("bronze_index")
     if wh.seeds.get("bronze") and wh.current("bronze") is None and SEED_INDEX not in covered:
         seed = history.where(F.col("load_id").isNull())
-        wh.append("bronze_index", fingerprints(spread(seed)), SEED_INDEX)
+        index_load(wh, fingerprints(spread(seed)), SEED_INDEX)
         covered.add(SEED_INDEX)
     if before is not None:
         covered = {c for c in covered if c < before}
     uncovered = history.where(F.col("load_id").isNotNull() & ~F.col("load_id").isin(sorted(covered)))
-    seen = fingerprints(uncovered)
+    seen = fingerprints(uncovered).withColumn("delivery", F.lit(None).cast("string"))
     index = wh.read("bronze_index", include_load_id=True)
     if index is None:
         return seen
-    indexed = index.where(F.col("load_id").isin(sorted(covered))).select("fp")
+    indexed = index.where(F.col("load_id").isin(sorted(covered))).select("fp", "delivery")
     return indexed.unionByName(seen)
 
 
@@ -112,6 +118,15 @@ def new_rejects(parsed: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows.withColumn("rid", _reject_identity()).join(seen, "rid", "left_anti").drop("rid")
 
 
+def store_rejects(wh: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Append delivered rows that fail typing to the rejects table, unless it holds them; return the table."""
+    rows = with_stored_names(delivered).select(
+        F.expr("uuid()").alias("trip_id"), "source_file", "landed_at", *STORED_COLUMNS
+    )
+    wh.append("rejects", new_rejects(parse_rows(rows, keep=STAGED_KEEP), wh.read("rejects")), new_id())
+    return wh.read("rejects").select("source_file", "landed_at", *STORED_COLUMNS, "errors")
+
+
 def new_silver_rows(typed: DataFrame, silver: DataFrame | None) -> DataFrame:
     """Distinct typed trips that no silver row equals on all 19 values.
 
@@ -161,7 +176,7 @@ def load_batch(
         appended_n = wh.appended_by("silver", load_id).count()
         _checkpoint(stop_after, "silver")
         wh.append("bronze", staged, load_id)
-        wh.append("bronze_index", staged.select("fp"), load_id)
+        index_load(wh, staged, load_id)
         _checkpoint(stop_after, "bronze")
     counts += [("rejected", rejected_n), ("silver_appended", appended_n), ("bronze_appended", staged_n)]
 
@@ -206,11 +221,12 @@ def rebuild_silver_from_bronze(wh: Warehouse, bronze: DataFrame) -> DataFrame:
     Returns the new silver as stored.  The history's own row ids play no
     part: trips get content ids, so equal values are one trip.
     """
+    # Read first: trips appended while the history is typed stay visible beside the new version.
+    through = wh.last_load("silver")
     parsed = parse_rows(spread(bronze).withColumn("source_file", F.lit(None).cast("string")).withColumn(
         "landed_at", F.lit(None).cast("timestamp")), keep=STAGED_KEEP)
     load_id = new_id()
     wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
-    through = wh.last_load("silver")
     version = new_id()
     path = wh.version_path("silver", version)
     distinct_trips(conformed(parsed, keep=[])).write.mode("overwrite").parquet(path)

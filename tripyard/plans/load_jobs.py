@@ -18,6 +18,7 @@ from tripyard.operators.star import DIMENSIONS, build_star, lookup_keys, number_
 from tripyard.plans.load import (
     LoadStopped,
     counts_frame,
+    index_load,
     load_batch,
     read_gold,
     rebuild_silver_from_bronze,
@@ -55,7 +56,7 @@ def csv_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = stage_batch(wh, _batch(spark, tables_dir))
     load_id = new_id()
     wh.append("bronze", staged, load_id)
-    wh.append("bronze_index", staged.select("fp"), load_id)
+    index_load(wh, staged, load_id)
     return staged.drop("fp")
 
 

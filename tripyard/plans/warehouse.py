@@ -39,8 +39,11 @@ LAYER_SCHEMAS = {
     "rejects": REJECTS_SCHEMA,
     # Staged rows with their file lineage, as appended by continuous loads.
     "arrivals": STAGED_SCHEMA,
-    # 16-byte value fingerprints of bronze rows, one partition per load.
-    "bronze_index": T.StructType([T.StructField("fp", T.BinaryType(), False)]),
+    # 16-byte value fingerprints of bronze rows, one partition per load.  Continuous loads
+    # also name the delivered file, since one file may arrive over several micro-batches.
+    "bronze_index": T.StructType(
+        [T.StructField("fp", T.BinaryType(), False), T.StructField("delivery", T.StringType(), True)]
+    ),
 }
 
 # Staging: the batch's staged rows with the value fingerprint the reconciliation derived,
@@ -155,6 +158,12 @@ class Warehouse:
             if part.startswith("load_id=")
         }
 
+    def complete_loads(self, layer: str) -> set[str]:
+        """Ids of the loads whose append to a layer was committed, by the marker written last."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, "load_id=*", "_SUCCESS"))
+        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return {mark.getPath().getParent().getName()[len("load_id=") :] for mark in files.globStatus(marks) or []}
+
     def appended_by(self, layer: str, load_id: str) -> DataFrame | None:
         """Rows a given load appended to a layer."""
         appends = self._appends(layer, None)
