@@ -176,3 +176,20 @@ def test_rejects_are_stored_once(spark, scratch):
     assert len(wanted) > 0
     assert sorted(map(str, store_rejects(wh, delivered).collect())) == wanted
     assert sorted(map(str, store_rejects(wh, delivered).collect())) == wanted
+
+
+def test_seeded_trips_under_other_ids_are_not_added_again(spark, scratch):
+    first = Warehouse(spark, f"{scratch}/first")
+    load_batch(first, batch_1(spark), build_gold=False)
+    seed = f"{scratch}/seed"
+    first.read("silver").withColumn("trip_id", F.expr("uuid()")).write.parquet(seed)
+
+    wh = Warehouse(spark, f"{scratch}/wh", silver_seed=seed)
+    n = wh.read("silver").count()
+    load_batch(wh, batch_1(spark), build_gold=False)
+    assert wh.read("silver").count() == n
+    ids = wh.read("silver_index").inputFiles()
+    load_batch(wh, batch_2(spark), build_gold=False)
+    rows = wh.read("silver").drop("trip_id")
+    assert rows.count() == rows.distinct().count() > n
+    assert wh.read("silver_index").inputFiles() == ids

@@ -127,18 +127,35 @@ def store_rejects(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     return wh.read("rejects").select("source_file", "landed_at", *STORED_COLUMNS, "errors")
 
 
-def new_silver_rows(typed: DataFrame, silver: DataFrame | None) -> DataFrame:
-    """Distinct typed trips that no silver row equals on all 19 values.
+def held_trip_ids(wh: Warehouse, before: str | None = None) -> DataFrame | None:
+    """Content ids (``trip_id``) of every silver trip, or None when silver does not exist.
 
-    Silver is read with NaN as null and times to the microsecond; both
-    sides are reduced to content ids, so the anti-join shuffles one
-    column of silver.
+    With ``before``, of appended trips only those of loads whose id sorts
+    before it count.  Appended trips carry their content id.  The seed or
+    version below them may hold other ids, so its content ids are derived
+    once and kept; after that a load reads a single column of silver.
     """
-    trips = distinct_trips(typed)
+    silver = wh.read("silver", include_load_id=True)
     if silver is None:
-        return trips
-    held = normalized_typed(clean_silver(silver)).select(trip_id().alias("trip_id"))
-    return trips.join(held, "trip_id", "left_anti")
+        return None
+    appended = silver.where(F.col("load_id").isNotNull())
+    if before is not None:
+        appended = appended.where(F.col("load_id") < F.lit(before))
+    held = appended.select("trip_id")
+    version = wh.current("silver")
+    if version is None and not wh.seeds.get("silver"):
+        return held
+    base = version.version if version else SEED_INDEX
+    if base not in wh.complete_loads("silver_index"):
+        rows = normalized_typed(clean_silver(silver.where(F.col("load_id").isNull())))
+        wh.append("silver_index", rows.select(trip_id().alias("trip_id")), base)
+    return held.unionByName(wh.appended_by("silver_index", base))
+
+
+def new_silver_rows(typed: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Distinct typed trips whose content id is not among those ``held``."""
+    trips = distinct_trips(typed)
+    return trips if held is None else trips.join(held, "trip_id", "left_anti")
 
 
 def load_batch(
@@ -169,7 +186,7 @@ def load_batch(
             rejected_n = parsed.where(F.size("errors") > 0).count()
             wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
             _checkpoint(stop_after, "rejects")
-            fresh = new_silver_rows(conformed(parsed, keep=[]), wh.read("silver"))
+            fresh = new_silver_rows(conformed(parsed, keep=[]), held_trip_ids(wh))
             wh.append("silver", fresh, load_id)
         finally:
             parsed.unpersist()

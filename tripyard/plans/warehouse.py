@@ -6,6 +6,7 @@
     <root>/bronze/load_id=<id>/        text rows appended by each load
     <root>/bronze_index/load_id=<id>/  value fingerprints of those rows (and of the seed history)
     <root>/silver/load_id=<id>/        typed trips appended by each load
+    <root>/silver_index/load_id=<id>/  content ids of the seed's or a version's trips
     <root>/rejects/load_id=<id>/       rows that failed typing, with reasons
     <root>/arrivals/load_id=<id>/      staged rows with lineage, from continuous loads
     <root>/versions/<layer>/<id>/      whole rebuilt tables (gold builds, repaired silver)
@@ -39,6 +40,8 @@ LAYER_SCHEMAS = {
     "rejects": REJECTS_SCHEMA,
     # Staged rows with their file lineage, as appended by continuous loads.
     "arrivals": STAGED_SCHEMA,
+    # Content ids of the trips in a silver seed or version, one partition for each.
+    "silver_index": T.StructType([T.StructField("trip_id", T.StringType(), True)]),
     # 16-byte value fingerprints of bronze rows, one partition per load.  Continuous loads
     # also name the delivered file, since one file may arrive over several micro-batches.
     "bronze_index": T.StructType(
