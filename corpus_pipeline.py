@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing.pack(docs, jobs.word_tokenizer())
+    """Give every piece of every document, with its token ids, its place in a training sequence."""
+    return packing.pack(docs, jobs.word_tokenizer(), keep_ids=True)
 
 
 STAGES = [
