@@ -24,11 +24,13 @@ WINDOW = 20
 #: Least bits per character over a full window for each class of characters.
 ENTROPY_LEVELS = [(r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9_=-]+$|^[a-z0-9_=-]+$", 3.4), (r"", 3.7)]
 
-#: Strings that look random but are not secret: UUIDs, dates and times, paths, sample and filler values.
+#: Strings that look random but are not secret: UUIDs, dates and times, sample and filler values.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^\d{4}-\d\d-\d\d|^(/?[A-Za-z_]+[0-9]*)+(/[A-Za-z_-]+[0-9]*)+/?$"
+    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^\d{4}-\d\d-\d\d"
     r"|(?i:example|sample|placeholder|changeme|dummy|0123456789|abcdefghij)|(.)\1{5}"
 )
+#: Paths are not secret.  Possessive repeats keep the time in proportion to the length of a string that is none.
+PATH = r"^(?:/?[A-Za-z_]++[0-9]*+)+(?:/[A-Za-z_-]++[0-9]*+)+/?$"
 
 KINDS = ["assign", "access", "hex", "entropy"]
 
@@ -89,7 +91,7 @@ def _too_random(span: Column) -> Column:
     limit = F.lit(ENTROPY_LEVELS[-1][1])
     for pattern, bits in reversed(ENTROPY_LEVELS[:-1]):
         limit = F.when(span["match"].rlike(pattern), F.lit(bits)).otherwise(limit)
-    return ~span["match"].rlike(ALLOWED) & (highest_entropy(span["match"]) >= limit)
+    return ~span["match"].rlike(ALLOWED) & ~span["match"].rlike(PATH) & (highest_entropy(span["match"]) >= limit)
 
 
 def scan(documents: DataFrame) -> DataFrame:
