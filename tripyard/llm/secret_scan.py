@@ -29,8 +29,10 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^\d{4}-\d\d-\d\d"
     r"|(?i:example|sample|placeholder|changeme|dummy|0123456789|abcdefghij)|(.)\1{5}"
 )
+#: A part of a path: a word in one case or in camel case, digits only at its end, or a short number.
+PATH_WORD = r"(?:(?:[a-z]++|[A-Z]++|(?:[A-Z]?+[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++)[0-9]{0,8}+|[0-9]{1,4}+)"
 #: Paths are not secret.  Possessive repeats keep the time in proportion to the length of a string that is none.
-PATH = r"^(?:/?[A-Za-z_]++[0-9]*+)+(?:/[A-Za-z_-]++[0-9]*+)+/?$"
+PATH = rf"^(?=/?[^/]++/[^/])[/_-]*+(?:{PATH_WORD}(?:[/_-]++|$))++$"
 
 KINDS = ["assign", "access", "hex", "entropy"]
 
