@@ -2,7 +2,7 @@
 
 A page is cut into blocks of text.  The first pass decides the clear cases
 from stop-word density, length and link density; the second gives the
-remaining short blocks the label of the nearest decided neighbour.
+remaining blocks the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -136,17 +136,35 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _first_pass(block: Block) -> bool | None:
-    """True for text, False for the rest, None where the block alone does not tell."""
-    if block.furniture or block.linked > MOST_LINKED * len(block.text):
-        return False
-    if len(block.text) < SHORT_CHARS:
-        return None
-    words = block.text.lower().split()
-    stops = sum(word.strip(".,;:!?\"'()*#$%&|") in STOP_WORDS for word in words)
-    if stops >= LEAST_STOP_WORDS * len(words):
-        return True
-    return None if block.article else False
+def _stop_words(text: str) -> float:
+    """The share of known stop words among the words of ``text``."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()*#$%&|") in STOP_WORDS for word in words) / len(words)
+
+
+def _first_pass(found: list[Block]) -> None:
+    """Mark blocks as text or not, and leave those undecided that do not tell by themselves.
+
+    Long blocks are told apart by their stop words.  If those of a page
+    without an article element hold too few together, its language is not
+    among the known ones, and every long block is text.
+    """
+    some_article = any(block.article for block in found)
+    long: list[tuple[Block, float]] = []
+    for block in found:
+        if block.furniture:
+            block.good = False
+        elif block.linked > MOST_LINKED * len(block.text):
+            block.good = None if block.article else False
+        elif len(block.text) >= SHORT_CHARS:
+            long.append((block, _stop_words(block.text)))
+    share = sum(len(block.text) * stops for block, stops in long)
+    known = some_article or share >= LEAST_STOP_WORDS * sum(len(block.text) for block, _ in long)
+    for block, stops in long:
+        if stops >= LEAST_STOP_WORDS or not known:
+            block.good = True
+        elif not block.article:
+            block.good = False
 
 
 def _nearest_decided(found: list[Block], order: range) -> list[int | None]:
@@ -186,8 +204,7 @@ def _second_pass(found: list[Block]) -> None:
 def main_text(page: str | None) -> str:
     """The article of ``page``: its text blocks joined by an empty line."""
     found = blocks(page or "")
-    for block in found:
-        block.good = _first_pass(block)
+    _first_pass(found)
     _second_pass(found)
     return "\n\n".join(block.text for block in found if block.good)
 
