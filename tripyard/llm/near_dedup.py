@@ -208,8 +208,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row left of each near-duplicate group, all columns kept.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without an id all stay.
+    The row with the smallest ``doc_id`` stays, one without an id only if no
+    other has one.  Rows that share a ``doc_id`` but not their text are
+    different documents; rows equal in both count as one.
     """
-    kept = near_duplicates(documents, shingle_words, percent).where("kept and doc_id is not null").select("doc_id")
-    chosen = documents.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.union(documents.where("doc_id is null"))
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    keyed = saved(keyed.dropDuplicates(["key"]), "distinct-rows")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
+    named = keyed.select("key", "row.doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    chosen = named.groupBy("component_id").agg(first["key"].alias("key")).select("key")
+    return keyed.join(chosen, "key", "left_semi").select("row.*")
