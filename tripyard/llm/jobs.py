@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripyard.llm import (
     chat_format,
     language_id,
+    license_scan,
     main_text,
     mixing,
     near_dedup,
@@ -18,7 +19,9 @@ from tripyard.llm import (
     quality_passages,
     quality_rules,
     secret_scan,
+    token_alignment,
     vector_search,
+    whitening,
 )
 from tripyard.sources.tables import read_table
 
@@ -120,3 +123,39 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_tokenizer(folder: str | None = None) -> str:
     """The content of the word tokenizer's file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notice it carries."""
+    found = license_scan.scan(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    labels = F.array_sort(F.array_distinct(F.concat("named", F.col("notices.label"))))
+    carried = F.coalesce(F.array_max("notices.contained"), F.lit(0.0))
+    return found.select(
+        F.col("doc_id").cast("long"),
+        "n_words",
+        F.col("n_places").alias("n_base"),
+        F.col("first_place").alias("first_word"),
+        F.col("last_place").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(F.col("n_places") > 0, 1.0).otherwise(carried).alias("score"),
+    )
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers align on each document, and how usual its linked tokens are in the corpus."""
+    found = token_alignment.align(read_table(spark, sf_dir, "documents"), alignment_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def alignment_tokenizers(folder: str | None = None) -> token_alignment.Tokenizers:
+    """The byte-level and the piece tokenizer in ``folder``, or else in the folder that TOKENIZER_DIR names."""
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    byte_level = (files / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    return token_alignment.Tokenizers(byte_level, (files / "piece_bpe_32k.model").read_bytes())
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's scores on the eight strongest components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
