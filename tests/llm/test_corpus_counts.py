@@ -103,7 +103,8 @@ def test_alignment_equals_whole_texts_token_by_token(spark, tokenizers):
     assert found[9].n_a == 0 and found[7].n_a > 0
 
 
-def test_forgetting_units_changes_nothing(tokenizers):
+def test_forgetting_units_changes_nothing(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED_UNITS", 6)
     texts = [t for t in ODD_TEXTS if t] * 3
     pairs = PairHash(token_alignment.vocabularies(tokenizers).linkable())
 
@@ -111,10 +112,12 @@ def test_forgetting_units_changes_nothing(tokenizers):
         units, out = token_alignment.Units(token_alignment.vocabularies(tokenizers)), np.zeros(len(pairs.keys), np.int64)
         units.pairs = pairs
         for text in texts:
-            places, _ = units.of_texts([text])
-            units.add_links(out, np.bincount(places, minlength=len(units.place)))
+            units.of_texts([text])
             if forget:
+                units.add_links(out)
                 units.forget()
+                assert len(units.place) == len(units.groups) == len(units.n_a) <= 3
+        units.add_links(out)
         return out
 
     assert total(True).sum() > 0 and (total(True) == total(False)).all()

@@ -34,7 +34,10 @@ from tripyard.llm.words import chunks
 #: A space after anything but white space.  No token of either kind reaches over the place before it.
 UNIT_GAP = re.compile(r" (?<=\S )")
 SPACE_MARK = "▁"
-REMEMBERED_CHARS = 1 << 25
+#: Most units to remember and most characters in them; a short unit takes about half a kilobyte.
+REMEMBERED_UNITS = 1 << 19
+REMEMBERED_CHARS = 1 << 24
+LONG_UNIT = 64
 SHIFT = np.uint64(32)
 
 
@@ -98,24 +101,34 @@ class Units:
     """Alignments of units, the parts of a text between the gaps of ``UNIT_GAP``.
 
     Most units of a corpus occur again and again, so each is aligned once and
-    remembered by its text.  A caller forgets them all when ``full``.
+    remembered by its text.  When ``full``, a caller forgets the less used half.
     """
 
     def __init__(self, known: Vocabularies):
         self.known = known
         self.pairs = PairHash(np.zeros(0, np.uint64))
-        self.forget()
+        self.place: dict[str, int] = {}
+        self.chars = 0
+        self.groups: list[str] = []
+        self.n_a, self.n_b, self.n_links, self.broken, self.uses, self.slots = (np.zeros(0, np.int64) for _ in range(6))
 
     @property
     def full(self) -> bool:
-        return self.chars > REMEMBERED_CHARS
+        return len(self.place) > REMEMBERED_UNITS or self.chars > REMEMBERED_CHARS
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.chars = 0
-        self.groups: list[str] = []
-        self.n_a, self.n_b, self.n_links, self.broken = (np.zeros(0, np.int64) for _ in range(4))
-        self.slots = np.zeros(0, np.int64)
+        """Keep the most used half of what may be remembered, without long units; all uses count from zero again."""
+        kept = self.uses > 0
+        kept[np.argsort(-self.uses, kind="stable")[REMEMBERED_UNITS // 2 :]] = False
+        units = list(self.place)
+        kept[[i for i, unit in enumerate(units) if len(unit) > LONG_UNIT]] = False
+        self.slots = self.slots[np.repeat(kept, self.n_links)]
+        self.n_a, self.n_b, self.n_links, self.broken = (x[kept] for x in (self.n_a, self.n_b, self.n_links, self.broken))
+        order = np.flatnonzero(kept).tolist()
+        self.groups = [self.groups[i] for i in order]
+        self.place = {units[i]: at for at, i in enumerate(order)}
+        self.chars = sum(map(len, self.place))
+        self.uses = np.zeros(len(order), np.int64)
 
     def learn(self, units: list[str]) -> None:
         """Align units that are not known yet: together, where the end of one cannot change the next."""
@@ -181,16 +194,17 @@ class Units:
         places = np.fromiter((self.place[unit] for units in split for unit in units), np.int64)
         first = np.cumsum([0, *map(len, split)])
         good = sums(self.broken[places], first) == 0
-        kept = np.repeat(good, np.diff(first))
-        return places[kept], np.cumsum([0, *(np.diff(first) * good).tolist()])
+        places = places[np.repeat(good, np.diff(first))]
+        self.uses = np.bincount(places, minlength=len(self.place)) + np.pad(self.uses, (0, len(self.place) - len(self.uses)))
+        return places, np.cumsum([0, *(np.diff(first) * good).tolist()])
 
     def link_sums(self, of_slots: np.ndarray) -> np.ndarray:
         """For every unit, the sum over its links of ``of_slots``."""
         return sums(of_slots[self.slots], np.append(0, np.cumsum(self.n_links)))
 
-    def add_links(self, total: np.ndarray, uses: np.ndarray) -> None:
-        """Add to ``total``, by pair number, the links of units that occur ``uses`` times."""
-        np.add.at(total, self.slots[: self.n_links[: len(uses)].sum()], np.repeat(uses, self.n_links[: len(uses)]))
+    def add_links(self, total: np.ndarray) -> None:
+        """Add to ``total``, by pair number, the links of all units as often as they were used."""
+        np.add.at(total, self.slots, np.repeat(self.uses, self.n_links))
 
 
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -207,23 +221,20 @@ def units_of(files: Tokenizers, pairs: PairHash) -> Units:
     """One ``Units`` for all tasks that a Python worker runs in turn, so that later tasks know the units of earlier ones."""
     units = _known_units(files)
     units.pairs = pairs
+    units.uses[:] = 0
     return units
 
 
 def _counted(files: Tokenizers, pairs: PairHash):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, total, uses = units_of(files, pairs), np.zeros(len(pairs.keys), np.int64), np.zeros(0, np.int64)
+        units, total = units_of(files, pairs), np.zeros(len(pairs.keys), np.int64)
         for batch in batches:
             for part in chunks(batch):
                 if units.full:
-                    units.add_links(total, uses)
+                    units.add_links(total)
                     units.forget()
-                    uses = uses[:0]
-                places, _ = units.of_texts(part["text"].to_pylist())
-                now = np.bincount(places, minlength=len(units.place))
-                now[: len(uses)] += uses
-                uses = now
-        units.add_links(total, uses)
+                units.of_texts(part["text"].to_pylist())
+        units.add_links(total)
         yield vector_batch(total)
 
     return run
