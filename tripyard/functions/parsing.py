@@ -10,6 +10,8 @@ breaks the rule.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tripyard.schema import (
     TIME_COLUMNS,
 )
 
+TimeRule = Callable[[Column], Column]
+
 # Characters removed from both ends of every delivered value.
 WHITESPACE = " \t\r\n\f\u000b"
 
@@ -29,9 +33,15 @@ WHITESPACE = " \t\r\n\f\u000b"
 # leading dot, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Whole number written with any number of zeros after the point.
+WHOLE_PATTERN = r"^[+-]?[0-9]+\.?0*$"
+
 # Local date-time: date, space or T, time, up to six fraction digits.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
+# The same on a 12-hour clock, month first.
+CLOCK_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]$"
+
 _MARKERS_UPPER = [m.upper() for m in MISSING_MARKERS]
 
 INT_MIN = -2147483648
@@ -64,11 +74,13 @@ def is_local_time(t: Column) -> Column:
 
 def parse_int(t: Column) -> Column:
     """INT value of a cleaned text, or null when it is not a whole number in range."""
-    d = F.when(is_number(t), t).try_cast("decimal(38,18)")
+    d = F.when(is_number(t), t).try_cast("decimal(38,27)")
     # try_cast to INT is null out of range and drops a fraction, so the
     # value is whole and in range exactly when it equals the decimal.
+    # What the decimal rounds away is told by the text or by the double.
     i = d.try_cast("int")
-    return F.when(i == d, i)
+    kept = (F.length(t) <= 28) | t.rlike(WHOLE_PATTERN)
+    return F.when((i == d) & kept & ((i != 0) | (t.try_cast("double") == 0)), i)
 
 
 def parse_double(t: Column) -> Column:
@@ -81,19 +93,28 @@ def parse_local_time(t: Column) -> Column:
     return F.when(is_local_time(t), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 
+def parse_clock_time(t: Column) -> Column:
+    """:func:`parse_local_time`, also for ``MM/dd/yyyy hh:mm:ss`` with AM or PM in any case."""
+    hour = F.substring(t, 12, 2).try_cast("int")
+    hour = F.when(hour.between(1, 12), hour % 12 + F.when(F.upper(t).endswith("PM"), 12).otherwise(0))
+    date = F.concat_ws("-", F.substring(t, 7, 4), F.substring(t, 1, 2), F.substring(t, 4, 2))
+    iso = F.concat(date, F.lit(" "), F.lpad(hour.cast("string"), 2, "0"), F.substring(t, 14, 6))
+    return F.when(t.rlike(CLOCK_PATTERN), iso.try_cast("timestamp_ntz")).otherwise(parse_local_time(t))
+
+
 def typed_value(name: str, raw: Column) -> Column:
     """The typed value of stored column ``name`` from its delivered text."""
     return typed_from_cleaned(name, cleaned(raw))
 
 
-def typed_from_cleaned(name: str, t: Column) -> Column:
-    """The typed value of stored column ``name`` from its cleaned text."""
+def typed_from_cleaned(name: str, t: Column, parse_time: TimeRule = parse_local_time) -> Column:
+    """The typed value of stored column ``name`` from its cleaned text; ``parse_time`` types the two times."""
     if name in INT_COLUMNS:
         return parse_int(t)
     if name in DOUBLE_COLUMNS:
         return parse_double(t)
     if name in TIME_COLUMNS:
-        return parse_local_time(t)
+        return parse_time(t)
     return t
 
 

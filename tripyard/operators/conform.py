@@ -19,8 +19,10 @@ from tripyard.sources.tables import with_stored_names
 LINEAGE = ["source_file", "landed_at"]
 
 
-def parse_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Type rows holding the 19 values as text under stored names.
+def parse_rows(
+    rows: DataFrame, keep: list[str] | None = None, parse_time: P.TimeRule = P.parse_local_time
+) -> DataFrame:
+    """Type rows holding the 19 values as text under stored names, times by ``parse_time``.
 
     Returns ``keep`` columns, the 19 typed columns, ``raw`` (a struct of
     the original texts) and ``errors`` (sorted names of failed columns).
@@ -38,7 +40,7 @@ def parse_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *keep,
         "raw",
         *[F.col(f"k_{c}") for c in STORED_COLUMNS],
-        *[P.typed_from_cleaned(c, F.col(f"k_{c}")).alias(c) for c in STORED_COLUMNS],
+        *[P.typed_from_cleaned(c, F.col(f"k_{c}"), parse_time).alias(c) for c in STORED_COLUMNS],
     )
     failed = [
         F.when(P.breaks_rule_typed(c, F.col(f"k_{c}"), F.col(c)), F.lit(c)) for c in sorted(STORED_COLUMNS)

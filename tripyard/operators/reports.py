@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.formats import dollars, miles, thousands
 from tripyard.functions.labels import BAND_LABELS, distance_band, payment_label, rate_code_label
-from tripyard.functions.measures import EXACT, exact_mean, exact_total, large, ordinary
+from tripyard.functions.measures import exact_mean, exact_total, large, ordinary
 
 def pick_hour():
     """Hour 0..23 of the wall-clock pickup time."""
@@ -86,13 +86,16 @@ def revenue_share_by_payment(trips: DataFrame) -> DataFrame:
     per_label = (
         _labelled_payments(trips)
         .groupBy("payment_type_desc")
-        .agg(F.coalesce(F.sum(F.col("total_amount").try_cast(EXACT)), F.lit(0)).alias("exact"))
+        .agg(
+            F.coalesce(F.sum(ordinary(F.col("total_amount"))), F.lit(0)).alias("exact"),
+            F.coalesce(F.sum(large(F.col("total_amount"))), F.lit(0.0)).alias("large"),
+        )
     )
-    overall = F.sum("exact").over(Window.partitionBy())
+    everything = Window.partitionBy()
+    total = F.col("exact").cast("double") + F.col("large")
+    overall = F.sum("exact").over(everything).cast("double") + F.sum("large").over(everything)
     return per_label.select(
-        "payment_type_desc",
-        F.col("exact").cast("double").alias("total_amount"),
-        F.when(overall != 0, F.col("exact").cast("double") / overall.cast("double")).alias("share"),
+        "payment_type_desc", total.alias("total_amount"), F.when(overall != 0, total / overall).alias("share")
     ).orderBy("payment_type_desc")
 
 
@@ -231,3 +234,30 @@ def dashboard_reports(trips: DataFrame) -> dict[str, DataFrame]:
         "summary_formatted": summary_formatted(stats),
     }
 
+
+
+def dashboard_rollup(trips: DataFrame) -> DataFrame:
+    """Sums of all trips by pickup month and hour, vendor, codes and distance band.
+
+    Every column can be added up again over any of the groups, so means,
+    deviations and totals of the dashboard follow from these rows alone.
+    Trips without a pickup time or band are kept under null.
+    """
+    groups = {
+        "pick_year": F.year("pickup_datetime"),
+        "pick_month": F.month("pickup_datetime"),
+        "pick_hour": F.hour("pickup_datetime"),
+        "distance_category": distance_band(F.col("trip_distance")),
+    }
+    keys = ["pick_year", "pick_month", "pick_hour", "vendor_id", "payment_type", "rate_code_id", "distance_category"]
+    total = F.col("total_amount")
+    return trips.withColumns(groups).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("trip_distance").alias("distance_count"),
+        exact_total(F.col("trip_distance")).alias("distance_sum"),
+        F.count("tip_amount").alias("tip_count"),
+        exact_total(F.col("tip_amount")).alias("tip_sum"),
+        F.count("total_amount").alias("total_count"),
+        exact_total(total).alias("total_sum"),
+        exact_total(total * total).alias("total_square_sum"),
+    )

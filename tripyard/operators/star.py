@@ -124,6 +124,16 @@ def fact_table(trips: DataFrame) -> DataFrame:
     return trips.withColumns(keys).select(*FACT_COLUMNS)
 
 
+MONTH_COLUMNS = ["pick_year", "pick_month"]
+
+
+def fact_by_month(trips: DataFrame) -> DataFrame:
+    """:func:`fact_table` with the calendar year and month of each pickup, null without a pickup time."""
+    months = {"pick_year": F.year("pickup_datetime"), "pick_month": F.month("pickup_datetime")}
+    keys = {DIMENSIONS[d][0]: dimension_key(d) for d in DIMENSIONS}
+    return trips.withColumns(months | keys).select(*MONTH_COLUMNS, *FACT_COLUMNS)
+
+
 BUILDERS = {
     "datetime_dim": datetime_dim,
     "passenger_count_dim": passenger_count_dim,

@@ -6,12 +6,12 @@ results are as large as the calendar, never as large as the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.labels import distance_band, distance_band_order
 from tripyard.functions.measures import EXACT, exact_mean, exact_total
-from tripyard.functions.timeparts import epoch_seconds, weekday
+from tripyard.functions.timeparts import epoch_seconds, utc_date, weekday
 from tripyard.schema import MONEY_COLUMNS
 
 
@@ -157,3 +157,26 @@ def fare_component_mismatch(trips: DataFrame) -> DataFrame:
         "pick_year", "pick_month", "vendor_id", "trips", "checked_trips", "mismatched_trips",
         share.alias("mismatch_share"), "total_gap",
     ).orderBy("pick_year", "pick_month", "vendor_id")
+
+
+def monthly_revenue_restatement(distinct_deliveries: DataFrame) -> DataFrame:
+    """Per pickup month and month of arrival: new trips and revenue, and both so far.
+
+    ``distinct_deliveries`` are distinct trips with their ``first_landed_at``.
+    The running totals order the arrival months of one pickup month, a
+    handful of rows each.
+    """
+    landed = F.trunc(utc_date(F.col("first_landed_at")), "month")
+    per_month = _timed(distinct_deliveries).groupBy(
+        F.year("pickup_datetime").alias("pick_year"),
+        F.month("pickup_datetime").alias("pick_month"),
+        landed.alias("landed_month"),
+    ).agg(F.count(F.lit(1)).alias("new_trips"), exact_total(F.col("total_amount")).alias("new_revenue"))
+    month = Window.partitionBy("pick_year", "pick_month")
+    so_far = month.orderBy("landed_month").rowsBetween(Window.unboundedPreceding, 0)
+    return per_month.select(
+        "*",
+        F.sum("new_trips").over(so_far).alias("trips_so_far"),
+        F.sum("new_revenue").over(so_far).alias("revenue_so_far"),
+        (F.sum("new_trips").over(so_far) / F.sum("new_trips").over(month)).alias("share_known"),
+    )

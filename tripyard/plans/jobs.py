@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import approx, conform, dedup, locations, models, reconcile, reports, star, trends
+from tripyard.operators import (
+    approx,
+    conform,
+    dedup,
+    locations,
+    matching,
+    models,
+    occupancy,
+    reconcile,
+    reports,
+    star,
+    trends,
+)
 from tripyard.plans.load import store_rejects
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.session import prepare_session, scratch_path
@@ -207,6 +219,19 @@ def bronze_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.bronze_duplicate_groups(spread(read_table(spark, tables_dir, "bronze_history")))
 
 
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.peak_trips_under_way(_trips(spark, tables_dir))
+
+
+def file_withdrawal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    delivered = _delivered(spark, tables_dir)
+    return matching.file_withdrawal_impact(conform.conform_trip_records(delivered), _trips(spark, tables_dir), delivered)
+
+
+def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_revenue_restatement(batch_dedup_trips(spark, tables_dir))
+
+
 # Whole landed files.
 
 

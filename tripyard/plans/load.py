@@ -19,7 +19,6 @@ converges to the uninterrupted result.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,20 +77,21 @@ def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | N
         return None
     if before is not None:
         history = history.where(F.col("load_id").isNull() | (F.col("load_id") < F.lit(before)))
-    covered = wh.complete_loads("bronze_index")
+    indexed, covered = wh.load_ids("bronze_index"), wh.complete_loads("bronze_index")
     if wh.seeds.get("bronze") and wh.current("bronze") is None and SEED_INDEX not in covered:
         seed = history.where(F.col("load_id").isNull())
         index_load(wh, fingerprints(spread(seed)), SEED_INDEX)
         covered.add(SEED_INDEX)
-    if before is not None:
-        covered = {c for c in covered if c < before}
-    uncovered = history.where(F.col("load_id").isNotNull() & ~F.col("load_id").isin(sorted(covered)))
+    # Both lists name the few loads that a stop left behind, however many loads there are.
+    uncovered = history.where(F.col("load_id").isin(sorted(wh.load_ids("bronze") - covered)))
     seen = fingerprints(uncovered).withColumn("delivery", F.lit(None).cast("string"))
     index = wh.read("bronze_index", include_load_id=True)
     if index is None:
         return seen
-    indexed = index.where(F.col("load_id").isin(sorted(covered))).select("fp", "delivery")
-    return indexed.unionByName(seen)
+    index = index.where(~F.col("load_id").isin(sorted(indexed - covered)))
+    if before is not None:
+        index = index.where(F.col("load_id") < F.lit(before))
+    return index.select("fp", "delivery").unionByName(seen)
 
 
 def stage_batch(wh: Warehouse, delivered: DataFrame) -> DataFrame:
@@ -178,18 +178,13 @@ def load_batch(
     rejected_n = 0
     appended_n = 0
     if staged_n > 0:
-        # The batch is typed once and kept for the count, the rejects and
-        # silver; it is a delta read back from staging, so a lost block is
-        # recomputed from stored files.
-        parsed = parse_rows(staged, keep=STAGED_KEEP).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rejected_n = parsed.where(F.size("errors") > 0).count()
-            wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
-            _checkpoint(stop_after, "rejects")
-            fresh = new_silver_rows(conformed(parsed, keep=[]), held_trip_ids(wh))
-            wh.append("silver", fresh, load_id)
-        finally:
-            parsed.unpersist()
+        # The batch is typed once and stored for the count, the rejects and silver.
+        parsed = wh.write_typed(parse_rows(staged, keep=STAGED_KEEP))
+        rejected_n = parsed.where(F.size("errors") > 0).count()
+        wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
+        _checkpoint(stop_after, "rejects")
+        fresh = new_silver_rows(conformed(parsed, keep=[]), held_trip_ids(wh))
+        wh.append("silver", fresh, load_id)
         appended_n = wh.appended_by("silver", load_id).count()
         _checkpoint(stop_after, "silver")
         wh.append("bronze", staged, load_id)
@@ -219,6 +214,26 @@ def refresh_gold(wh: Warehouse, silver: DataFrame, stop_after: str | None = None
     return counts
 
 
+def publish_table(wh: Warehouse, name: str, table: DataFrame, split_by: list[str] | None = None) -> DataFrame:
+    """Replace the stored table ``name`` as one unit and read it back.
+
+    With ``split_by`` every combination of these columns gets a folder of its
+    own, and a reader that filters on them opens no others.  Adaptive
+    execution gathers small combinations and splits large ones before the write.
+    """
+    version = new_id()
+    path = wh.version_path(name, version)
+    rows = table.hint("rebalance", *split_by) if split_by else table
+    rows.write.partitionBy(*split_by or []).parquet(path)
+    wh.publish(name, version, path)
+    return read_stored(wh, name, table.schema)
+
+
+def read_stored(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
+    """The current version of a table stored by :func:`publish_table`."""
+    return wh.spark.read.schema(schema).parquet(wh.current(name).path).select(*schema.fieldNames())
+
+
 def read_gold(wh: Warehouse) -> dict[str, DataFrame] | None:
     """The published gold tables, or None before the first publish."""
     version = wh.current("gold")
@@ -239,15 +254,15 @@ def rebuild_silver_from_bronze(wh: Warehouse, bronze: DataFrame) -> DataFrame:
     part: trips get content ids, so equal values are one trip.
     """
     # Read first: trips appended while the history is typed stay visible beside the new version.
-    through = wh.last_load("silver")
-    parsed = parse_rows(spread(bronze).withColumn("source_file", F.lit(None).cast("string")).withColumn(
-        "landed_at", F.lit(None).cast("timestamp")), keep=STAGED_KEEP)
+    loads = wh.open_loads("silver", complete=True)
+    no_lineage = {"source_file": F.lit(None).cast("string"), "landed_at": F.lit(None).cast("timestamp")}
+    parsed = wh.write_typed(parse_rows(spread(bronze).withColumns(no_lineage), keep=STAGED_KEEP))
     load_id = new_id()
     wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
     version = new_id()
     path = wh.version_path("silver", version)
     distinct_trips(conformed(parsed, keep=[])).write.mode("overwrite").parquet(path)
-    wh.publish("silver", version, path, through_load=through)
+    wh.publish("silver", version, path, loads)
     return wh.spark.read.parquet(path)
 
 
@@ -255,12 +270,12 @@ def repair_silver(wh: Warehouse) -> DataFrame | None:
     """Rewrite silver with NaN cleaned and one row per distinct trip, swapped in as one unit."""
     from tripyard.operators.dedup import silver_dedup_repair
 
-    silver = wh.read("silver")
+    loads = wh.open_loads("silver", complete=True)
+    silver = wh.read("silver", loads=loads)
     if silver is None:
         return None
-    through = wh.last_load("silver")
     version = new_id()
     path = wh.version_path("silver", version)
     silver_dedup_repair(silver).write.mode("overwrite").parquet(path)
-    wh.publish("silver", version, path, through_load=through)
+    wh.publish("silver", version, path, loads)
     return wh.spark.read.parquet(path)

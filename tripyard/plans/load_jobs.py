@@ -14,22 +14,26 @@ from pyspark.sql import functions as F
 
 
 from tripyard.operators import reports
-from tripyard.operators.star import DIMENSIONS, build_star, lookup_keys, number_keys, star_consistency_check
+from tripyard.operators.star import DIMENSIONS, MONTH_COLUMNS, build_star, fact_by_month, lookup_keys, number_keys, star_consistency_check, star_input
 from tripyard.plans.load import (
     LoadStopped,
     counts_frame,
     index_load,
     load_batch,
+    publish_table,
     read_gold,
     rebuild_silver_from_bronze,
     refresh_gold,
     repair_silver,
     stage_batch,
+    store_rejects,
 )
+from tripyard.plans.repairs import backfill_silver, replay_rejects
 from tripyard.plans.warehouse import Warehouse, new_id
-from tripyard.schema import SILVER_SCHEMA
+from tripyard.schema import SILVER_SCHEMA, SOURCE_COLUMNS, STORED_FROM_SOURCE
 from tripyard.session import checkpoint_root, prepare_session, scratch_path
-from tripyard.sources.tables import read_table, spread, table_path
+from tripyard.sources.landed import read_landed_rows
+from tripyard.sources.tables import clean_silver, read_table, spread, table_path
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, seeded: bool = True) -> Warehouse:
@@ -75,6 +79,43 @@ def incremental_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_frame(spark, counts)
 
 
+def load_landed_directory(wh: Warehouse, landing: str) -> DataFrame:
+    """Load all CSV files of a landing directory into bronze, silver and gold; returns the trips added to silver."""
+    rows = read_landed_rows(wh.spark, landing).withColumnRenamed("path", "source_file")
+    delivered = rows.withColumnsRenamed({stored: source for source, stored in STORED_FROM_SOURCE.items()})
+    load_id, _ = load_batch(wh, delivered.select("source_file", "landed_at", *SOURCE_COLUMNS))
+    added = wh.appended_by("silver", load_id)
+    return added if added is not None else wh.spark.createDataFrame([], SILVER_SCHEMA)
+
+
+def silver_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the trips that reached the text history but never silver, rebuild gold, and return them."""
+    wh = open_warehouse(spark, tables_dir)
+    added = backfill_silver(wh)
+    refresh_gold(wh, wh.read("silver"))
+    return added
+
+
+def reject_repair_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the rows that fail typing, then accept times on a 12-hour clock and move the repaired rows into silver."""
+    wh = open_warehouse(spark, tables_dir)
+    store_rejects(wh, _batch(spark, tables_dir))
+    return replay_rejects(wh)
+
+
+def gold_fact_by_pickup_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the gold fact table in one folder per pickup month."""
+    wh = open_warehouse(spark, tables_dir)
+    fact = fact_by_month(star_input(wh.read("silver")))
+    return publish_table(wh, "fact_by_month", fact, split_by=MONTH_COLUMNS)
+
+
+def dashboard_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the sums from which the dashboard's figures follow for any month, vendor or code."""
+    wh = open_warehouse(spark, tables_dir)
+    return publish_table(wh, "dashboard_rollup", reports.dashboard_rollup(clean_silver(wh.read("silver"))))
+
+
 def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load into an empty warehouse; returns the silver it wrote."""
     wh = open_warehouse(spark, tables_dir, seeded=False)

@@ -3,6 +3,7 @@
 ::
 
     <root>/staging/                    the batch being loaded (overwritten per load)
+    <root>/staging_typed/              the same rows typed, with the columns that failed
     <root>/bronze/load_id=<id>/        text rows appended by each load
     <root>/bronze_index/load_id=<id>/  value fingerprints of those rows (and of the seed history)
     <root>/silver/load_id=<id>/        typed trips appended by each load
@@ -12,13 +13,15 @@
     <root>/versions/<layer>/<id>/      whole rebuilt tables (gold builds, repaired silver)
     <root>/published/                  append-only log naming the current version of a layer
 
-A layer reads as its current *base* plus the appends made after that
-base.  The base is the newest published version, or else the seed table
+A layer reads as its current *base* plus the appends which that base does
+not hold.  The base is the newest published version, or else the seed table
 the warehouse was opened on (the text and typed layers an earlier loader
 left), or else nothing.  Every write goes to a new folder; a version
 becomes visible only when its log row is appended, which Spark commits
 as one job, so readers see either the old or the new version, never a
-mix.  Load ids begin with a UTC time stamp, so they sort by time.
+mix.  Load ids begin with the UTC time at which the load started.  A load may
+end long after that, so the log names the loads that each version took in,
+and every other load stays visible beside it.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ PUBLISHED_SCHEMA = T.StructType(
         T.StructField("layer", T.StringType(), False),
         T.StructField("version", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
-        T.StructField("through_load", T.StringType(), True),
+        T.StructField("loads", T.ArrayType(T.StringType(), False), False),
         T.StructField("published_at", T.TimestampType(), False),
     ]
 )
@@ -74,7 +77,6 @@ def new_id() -> str:
 class Version:
     version: str
     path: str
-    through_load: str | None
 
 
 class Warehouse:
@@ -104,43 +106,55 @@ class Warehouse:
         row = (
             log.where(F.col("layer") == layer)
             .orderBy(F.col("published_at").desc(), F.col("version").desc())
-            .select("version", "path", "through_load")
+            .select("version", "path")
             .first()
         )
-        return Version(row.version, row.path, row.through_load) if row else None
+        return Version(row.version, row.path) if row else None
 
-    def publish(self, layer: str, version: str, path: str, through_load: str | None = None) -> None:
-        """Make ``path`` the current version of ``layer`` in one committed append."""
+    def publish(self, layer: str, version: str, path: str, loads: set[str] = frozenset()) -> None:
+        """Make ``path`` the current version of ``layer`` in one committed append.
+
+        ``loads`` are the appended loads whose rows the version took in.
+        """
         entry = self.spark.createDataFrame(
-            [(layer, version, path, through_load, dt.datetime.now(dt.timezone.utc))], PUBLISHED_SCHEMA
+            [(layer, version, path, sorted(loads), dt.datetime.now(dt.timezone.utc))], PUBLISHED_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path("published"))
 
     # Layers.
 
-    def _appends(self, layer: str, after: str | None) -> DataFrame | None:
+    def _appends(self, layer: str) -> DataFrame | None:
         schema = T.StructType(list(LAYER_SCHEMAS[layer].fields) + [T.StructField("load_id", T.StringType())])
         try:
-            df = self.spark.read.schema(schema).option("basePath", self.path(layer)).parquet(self.path(layer))
+            return self.spark.read.schema(schema).option("basePath", self.path(layer)).parquet(self.path(layer))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
-        if after is not None:
-            df = df.where(F.col("load_id") > F.lit(after))
-        return df
 
-    def read(self, layer: str, include_load_id: bool = False) -> DataFrame | None:
-        """Base plus later appends of a layer; None when the layer does not exist."""
+    def open_loads(self, layer: str, complete: bool = False) -> set[str]:
+        """Loads that appended to a layer and that no published version took in; on demand only committed ones."""
+        loads = self.complete_loads(layer) if complete else self.load_ids(layer)
+        log = read_parquet_or_none(self.spark, self.path("published"))
+        if log is None or not loads:
+            return loads
+        taken = log.where(F.col("layer") == layer).select(F.explode("loads").alias("load_id")).distinct()
+        return loads - {row.load_id for row in taken.collect()}
+
+    def read(self, layer: str, include_load_id: bool = False, loads: set[str] | None = None) -> DataFrame | None:
+        """The base of a layer plus its open loads, or only ``loads`` of them; None when the layer does not exist."""
         version = self.current(layer)
         schema = LAYER_SCHEMAS[layer]
         base = None
         if version is not None:
             base = self.spark.read.schema(schema).parquet(version.path)
+            loads = self.open_loads(layer) if loads is None else loads
         elif self.seeds.get(layer):
             base = read_parquet_or_none(self.spark, self.seeds[layer])
             base = base if base is None else base.select(*schema.fieldNames())
-        appends = self._appends(layer, version.through_load if version else None)
+        appends = self._appends(layer)
+        if appends is not None and loads is not None:
+            appends = appends.where(F.col("load_id").isin(sorted(loads)))
         if base is not None:
             base = base.withColumn("load_id", F.lit(None).cast("string"))
         parts = [p for p in (base, appends) if p is not None]
@@ -149,27 +163,23 @@ class Warehouse:
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return out if include_load_id else out.drop("load_id")
 
+    def _load_folders(self, layer: str, *inside: str) -> set[str]:
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, "load_id=*", *inside))
+        files = found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = [status.getPath() for status in files.globStatus(found) or []]
+        return {(path.getParent() if inside else path).getName()[len("load_id=") :] for path in folders}
+
     def load_ids(self, layer: str) -> set[str]:
-        """Ids of the loads that appended to a layer, from the file listing alone."""
-        appends = self._appends(layer, None)
-        if appends is None:
-            return set()
-        return {
-            part[len("load_id="):]
-            for path in appends.inputFiles()
-            for part in path.split("/")
-            if part.startswith("load_id=")
-        }
+        """Ids of the loads that appended to a layer, from its folder names alone."""
+        return self._load_folders(layer)
 
     def complete_loads(self, layer: str) -> set[str]:
         """Ids of the loads whose append to a layer was committed, by the marker written last."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, "load_id=*", "_SUCCESS"))
-        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return {mark.getPath().getParent().getName()[len("load_id=") :] for mark in files.globStatus(marks) or []}
+        return self._load_folders(layer, "_SUCCESS")
 
     def appended_by(self, layer: str, load_id: str) -> DataFrame | None:
         """Rows a given load appended to a layer."""
-        appends = self._appends(layer, None)
+        appends = self._appends(layer)
         return None if appends is None else appends.where(F.col("load_id") == load_id).drop("load_id")
 
     def append(self, layer: str, df: DataFrame, load_id: str) -> None:
@@ -183,12 +193,6 @@ class Warehouse:
             empty = self.spark.createDataFrame([], LAYER_SCHEMAS[layer])
             empty.write.mode("overwrite").parquet(self.path(layer, "load_id=00000000T000000000000-created"))
 
-    def last_load(self, layer: str) -> str | None:
-        appends = self._appends(layer, None)
-        if appends is None:
-            return None
-        return appends.agg(F.max("load_id")).first()[0]
-
     # Staging.
 
     def write_staging(self, staged: DataFrame) -> DataFrame:
@@ -199,6 +203,11 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return self.spark.read.schema(STAGING_SCHEMA).parquet(self.path("staging"))
 
+    def write_typed(self, parsed: DataFrame) -> DataFrame:
+        """Overwrite the typed form of the staged batch and read it back."""
+        parsed.write.mode("overwrite").parquet(self.path("staging_typed"))
+        return self.spark.read.schema(parsed.schema).parquet(self.path("staging_typed"))
+
     # Versions.
 
     def version_path(self, layer: str, version: str) -> str:

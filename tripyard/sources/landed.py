@@ -6,7 +6,9 @@ end with LF or CR LF; the first line is the header.  Fields split on
 commas outside double quotes; a quoted field loses its quotes and a
 doubled quote inside it is one quote.  Columns bind by header name, so
 a file with reordered columns gives the same rows.  Everything runs as
-built-in array and string expressions, one task per file.
+built-in array and string expressions.  Whole files are split in one task
+each; :func:`read_landed_rows` reads a directory line by line, so that many
+tasks share a large file.
 """
 
 from __future__ import annotations
@@ -98,12 +100,17 @@ def csv_text_rows(files: DataFrame) -> DataFrame:
         "path",
         *[positions[c].alias(f"pos_{i}") for i, c in enumerate(SOURCE_COLUMNS)],
         F.explode("lines").alias("line"),
-    ).withColumn("fields", _fields(F.col("line")))
+    )
+    return rows.withColumn("fields", _fields(F.col("line"))).select("path", *_values())
+
+
+def _values() -> list[Column]:
+    """The 19 values under stored names, from ``fields`` and their places ``pos_0`` to ``pos_18``."""
     values = []
     for i, c in enumerate(SOURCE_COLUMNS):
         raw_col = F.when(F.col(f"pos_{i}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{i}")))
         values.append(_unquote_and_null(raw_col).alias(STORED_FROM_SOURCE[c]))
-    return rows.select("path", *values)
+    return values
 
 
 def _unquote_and_null(raw: Column) -> Column:
@@ -130,3 +137,35 @@ def read_landed_directory(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
     )
+
+
+def _lines(spark: SparkSession, root: str, header: bool) -> DataFrame:
+    """Non-empty lines of every file under ``root``, with or without the first of each; large files are split."""
+    reader = spark.read.schema("line string").option("recursiveFileLookup", "true").option("header", header)
+    # One column that no separator or quote ends is the whole line.
+    lines = reader.option("sep", "\u0001").option("quote", "").option("lineSep", "\n").csv(root)
+    return lines.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    ).where(in_scope(F.col("path")))
+
+
+def read_landed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`csv_text_rows` of every file under ``root``, with its ``landed_at``, for files of any size.
+
+    The header of a file is its first line that is not blank.  Lines meet
+    the places of their file's columns in a join on the path, in which
+    adaptive execution splits a file that holds much of the data.
+    """
+    first = _lines(spark, root, header=False).where(F.col("block_start") == 0)
+    first = first.withColumn("at", F.monotonically_increasing_id())
+    headers = first.groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    names = header_names(F.array("header"))
+    places = headers.select(
+        "path", *[F.array_position(names, c).cast("int").alias(f"pos_{i}") for i, c in enumerate(SOURCE_COLUMNS)]
+    )
+    lines = _lines(spark, root, header=True).where(F.col("line") != "")
+    rows = lines.join(places, "path").withColumn("fields", _fields(F.col("line")))
+    return rows.select("path", "landed_at", *_values())
