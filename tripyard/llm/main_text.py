@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,26 +34,37 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?/][^>]*>""", re.S)
+#: A tag ends at its bracket or, if that is missing, before the next tag, so that no tag makes the search read far ahead.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^"'<>])*+)(?:>|(?=<))|<[!?/][^<>]*+(?:>|(?=<))""", re.S
+)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style title textarea template noscript iframe svg math object".split())
 #: Elements that hold page furniture and never article text.
-FURNITURE = frozenset("nav footer aside form button select dialog menu head".split())
+FURNITURE = frozenset("nav footer aside button select dialog menu head".split())
 CONTAINERS = FURNITURE | frozenset(
-    "body html article main header section div ul ol dl table figure details fieldset center".split()
+    "form body html article main header section div ul ol dl table figure details fieldset center "
+    "li dt dd tr td th blockquote address figcaption".split()
 )
+#: Elements that need no end tag, with those they close by beginning.
+CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}
+}
 BLOCKS = CONTAINERS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption blockquote pre address hr figcaption summary legend "
-    "option label".split()
+    "p h1 h2 h3 h4 h5 h6 thead tbody tfoot caption pre hr summary legend option label".split()
 )
-#: Parts of class names, ids and roles that mark adverts, notices, menus, reader comments and the like.
+CONTROLS = frozenset("legend option label".split())
+#: Parts of class names, ids and roles that mark adverts, reader comments and the like.
 FURNITURE_NAMES = re.compile(
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|sidebar|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|comments?|commentlist|disqus|repl(?:y|ies)|respond|shar(?:e|ing)|social|"
-    r"related|recommended|newsletter|subscribe|signup|login|search|footer|pagination|pager|toolbar|widget|"
-    r"complementary|contentinfo|form|dialog)"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|comments?|commentlist|disqus|repl(?:y|ies)|respond|"
+    r"related|recommended|newsletter|subscribe)"
+)
+#: Parts that mark menus, notices and side columns, but also stand on frames around a whole page.
+FRAME_NAMES = re.compile(
+    r"(?:banner|notices?|alerts?|modal|overlay|sidebar|menu|nav|navbar|navigation|breadcrumbs?|shar(?:e|ing)|social|signup|"
+    r"login|search|footer|pagination|pager|toolbar|widget|complementary|contentinfo|form|dialog)"
 )
 
 
@@ -63,23 +74,29 @@ class Block:
     linked: int
     article: int
     furniture: bool
+    frames: int
     good: bool | None = None
 
 
-def _marks_furniture(attributes: str) -> bool:
+def _marked(attributes: str, names: re.Pattern) -> bool:
+    """Whether a class name, id or role has a part among ``names``."""
     for match in ATTRIBUTE.finditer(attributes):
         for name in (match[2] or match[3] or match[4] or "").lower().split():
             parts = re.split(r"[-_:]+", name)
-            if parts[0] not in ("has", "no", "with", "without") and any(map(FURNITURE_NAMES.fullmatch, parts)):
+            if parts[0] not in ("has", "no", "with", "without") and any(map(names.fullmatch, parts)):
                 return True
     return False
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks of ``page`` in order, with character references decoded and white space folded."""
+    """Text blocks of ``page`` in order, with character references decoded and white space folded.
+
+    ``frames`` counts the forms and elements with a name of a menu or side
+    column around a block or around its article.
+    """
     found: list[Block] = []
-    # Open containers: name, article they belong to (0 for none), furniture or not.
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    # Open containers: name, article they belong to (0 for none), furniture or not, frames around them.
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     pieces: list[str] = []
     linked = articles = 0
     in_link = own_furniture = False
@@ -89,7 +106,8 @@ def blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                found.append(Block(text, linked, stack[-1][1], stack[-1][2] or own_furniture))
+                _, article, furniture, frames = stack[-1]
+                found.append(Block(text, linked, article, furniture or own_furniture, frames))
             pieces.clear()
         linked = 0
 
@@ -104,7 +122,7 @@ def blocks(page: str) -> list[Block]:
         name, closing = match[2].lower(), bool(match[1])
         if name in RAW:
             if not closing and not match[3].endswith("/"):
-                end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+                end = re.compile(f"</{re.escape(name)}[^<>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif name == "a":
             in_link = not closing
@@ -113,8 +131,10 @@ def blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             flush()
             in_link = own_furniture = False
+            marked = not closing and (_marked(match[3], FURNITURE_NAMES) or name in CONTROLS)
+            framed = not closing and (_marked(match[3], FRAME_NAMES) or name == "form")
             if name not in CONTAINERS:
-                own_furniture = not closing and _marks_furniture(match[3])
+                own_furniture = marked or framed
             elif closing:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
@@ -122,14 +142,19 @@ def blocks(page: str) -> list[Block]:
             elif not match[3].endswith("/"):
                 if name == "body":
                     stack = [entry for entry in stack if entry[0] != "head"]
-                _, article, furniture = stack[-1]
+                while stack[-1][0] in CLOSES.get(name, ()):
+                    stack.pop()
+                _, article, furniture, frames = stack[-1]
+                if name in ("html", "body", "article", "main"):
+                    marked = marked and name == "article"
+                    framed = False
                 if name in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                furniture = furniture or name in FURNITURE or (name == "header" and not article)
-                if name not in ("html", "body", "article", "main"):
-                    furniture = furniture or _marks_furniture(match[3])
-                stack.append((name, article, furniture))
+                furniture = furniture or marked or name in FURNITURE or (name == "header" and not article)
+                # Inside an article these names mark no frame around it.
+                furniture = furniture or (framed and article > 0)
+                stack.append((name, article, furniture, frames + framed))
     pieces.append(page[at:])
     linked += (len(page) - at) * in_link
     flush()
@@ -145,11 +170,10 @@ def _stop_words(text: str) -> float:
 def _first_pass(found: list[Block]) -> None:
     """Mark blocks as text or not, and leave those undecided that do not tell by themselves.
 
-    Long blocks are told apart by their stop words.  If those of a page
-    without an article element hold too few together, its language is not
-    among the known ones, and every long block is text.
+    Long blocks are told apart by their stop words.  If they hold too few
+    together, the language is not among the known ones, and every long block
+    is text, unless most of it stands in article elements anyway.
     """
-    some_article = any(block.article for block in found)
     long: list[tuple[Block, float]] = []
     for block in found:
         if block.furniture:
@@ -159,7 +183,8 @@ def _first_pass(found: list[Block]) -> None:
         elif len(block.text) >= SHORT_CHARS:
             long.append((block, _stop_words(block.text)))
     share = sum(len(block.text) * stops for block, stops in long)
-    known = some_article or share >= LEAST_STOP_WORDS * sum(len(block.text) for block, _ in long)
+    length, inside = (sum(len(block.text) for block, _ in long if block.article or every) for every in (True, False))
+    known = 2 * inside > length or share >= LEAST_STOP_WORDS * length
     for block, stops in long:
         if stops >= LEAST_STOP_WORDS or not known:
             block.good = True
@@ -202,11 +227,21 @@ def _second_pass(found: list[Block]) -> None:
 
 
 def main_text(page: str | None) -> str:
-    """The article of ``page``: its text blocks joined by an empty line."""
+    """The article of ``page``: its text blocks joined by an empty line.
+
+    Menus, side columns and forms are left out, but one of them may also be
+    the frame of the whole page.  Blocks within more frames than the
+    outermost article, or than the outermost text, are therefore dropped.
+    """
     found = blocks(page or "")
-    _first_pass(found)
-    _second_pass(found)
-    return "\n\n".join(block.text for block in found if block.good)
+    open_ = [block for block in found if not block.furniture]
+    for frames in sorted({block.frames for block in open_ if block.article} or {block.frames for block in open_}):
+        kept = [replace(block, furniture=block.furniture or block.frames > frames) for block in found]
+        _first_pass(kept)
+        _second_pass(kept)
+        if text := "\n\n".join(block.text for block in kept if block.good):
+            return text
+    return ""
 
 
 def extract(pages: DataFrame) -> DataFrame:
