@@ -76,16 +76,16 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     letters = F.array_distinct(F.split(first, ""))
     total = F.aggregate(letters, F.lit(0.0), lambda done, char: done + _times_log(count(first, char).cast("double")))
 
-    def slide(done: Column, at: Column) -> Column:
-        kept = F.substring(string, at + 1, F.lit(window - 1))
-        leaves, enters = F.substring(string, at, F.lit(1)), F.substring(string, at + window, F.lit(1))
+    def slide(done: Column, enters: Column) -> Column:
+        leaves, kept = F.substring(done["window"], 1, 1), F.substring(done["window"], 2, window)
         less, more = count(kept, leaves).cast("double"), count(kept, enters).cast("double")
         moved = done["total"] - _times_log(less + 1) + _times_log(less) + _times_log(more + 1) - _times_log(more)
-        return F.struct(moved.alias("total"), F.least(done["least"], moved).alias("least"))
+        return F.struct(F.concat(kept, enters).alias("window"), moved.alias("total"), F.least(done["least"], moved).alias("least"))
 
-    steps = F.when(F.length(string) > window, F.sequence(F.lit(1), F.length(string) - window))
-    state = F.struct(total.alias("total"), total.alias("least"))
-    least = F.aggregate(F.coalesce(steps, F.array().cast("array<int>")), state, slide, lambda done: done["least"])
+    # The window travels with the sums, so each step costs the same wherever it stands in the string.
+    entering = F.slice(F.split(string, ""), window + 1, F.greatest(F.length(string) - window, F.lit(0)))
+    state = F.struct(first.alias("window"), total.alias("total"), total.alias("least"))
+    least = F.aggregate(entering, state, slide, lambda done: done["least"])
     return F.log2(F.lit(float(window))) - least / window
 
 
