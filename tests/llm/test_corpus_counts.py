@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tripyard.llm import jobs, license_scan, token_alignment, tree_sum, whitening
 from tripyard.llm.pair_hash import PairHash
