@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.golden import batch_1, batch_2
 from tripyard.functions.parsing import parse_int
-from tripyard.operators import matching, occupancy, reports, trends
+from tripyard.operators import matching, occupancy, pooling, reports, trends
 from tripyard.operators.conform import conform_trip_records
 from tripyard.operators.dedup import batch_dedup_trips, distinct_trips
 
@@ -37,6 +38,63 @@ def test_peak_trips_match_a_count_at_every_moment(spark):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
+RIDES = (
+    "trip_id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_longitude double, "
+    "pickup_latitude double, dropoff_longitude double, dropoff_latitude double, passenger_count int"
+)
+
+
+def rides(chance: random.Random, n: int, step: float) -> tuple[list[tuple], list[tuple]]:
+    """Made-up trips between points of a small grid, also across the date line and near a pole, and odd ones."""
+    out = []
+    for i in range(n):
+        lon, lat = chance.choice([(-73.98, 40.75), (-73.98, 40.75), (-0.001, 0.0), (179.999, 10.0), (20.0, 89.999)])
+        place = lambda: (((lon + chance.randrange(4) * step + 180) % 360) - 180, min(lat + chance.randrange(4) * step, 90.0))
+        start = chance.randrange(0, 200000, 50)
+        out.append((str(i), at(start), at(start + chance.choice([50, 700, 40000])), *place(), *place(), chance.choice([1, 1, 2, 4])))
+    odd = [(None, at(9), 1.0, 1.0, 1.0, 1.0), (at(9), at(9), 1.0, 1.0, 1.0, 1.0), (at(0), at(9), 0.0, -0.0, 1.0, 1.0)]
+    odd += [(at(0), at(9), 1.0, 1.0, 181.0, 1.0), (at(0), at(9), None, 1.0, 1.0, 1.0), (at(0), at(9), 1.0, 1.0, 1.0, -90.5)]
+    return out, [(f"odd{i}", *o, 1) for i, o in enumerate(odd)]
+
+
+def test_cabs_placed_serve_every_pickup(spark):
+    trips, odd = rides(random.Random(3), 400, 0.02)
+    events = {}
+    for _, start, end, a, b, c, d, _ in trips:
+        for t, lon, lat, change in ((start, a, b, -1), (end, c, d, 1)):
+            events.setdefault((math.floor(20 * lon), math.floor(20 * lat), t.date()), []).append((t, -change))
+    wanted = []
+    for place, changes in events.items():
+        level = lowest = 0
+        for _, change in sorted(changes):
+            level -= change
+            lowest = min(lowest, level)
+        taken = sum(change > 0 for _, change in changes)
+        wanted.append((*place, taken, len(changes) - taken, -lowest, level - lowest))
+    found = occupancy.cab_placement_by_area(spark.createDataFrame(trips + odd, RIDES)).collect()
+    assert sorted(map(tuple, found)) == sorted(wanted) and len({r.cabs_needed for r in found}) > 2
+
+
+def kilometres(a: tuple, b: tuple) -> float:
+    point = lambda lon, lat: (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
+    return 2 * 6371 * math.asin(min(1, math.dist(point(*map(math.radians, a)), point(*map(math.radians, b))) / 2))
+
+
+def test_shared_trips_match_a_look_at_all_pairs(spark):
+    trips, odd = rides(random.Random(4), 700, 0.003)
+
+    def share(a: tuple, b: tuple) -> bool:
+        way = lambda a, b: kilometres(a[3:5], b[5:7]) + kilometres(b[5:7], a[5:7]) <= 1.2 * kilometres(a[3:5], a[5:7])
+        near = abs(a[1] - b[1]) <= dt.timedelta(minutes=10) and a[7] + b[7] <= 4 and kilometres(a[3:5], b[3:5]) <= 0.5
+        return a is not b and near and (way(a, b) or way(b, a))
+
+    count = Counter(a[1].hour for a in trips)
+    shared = Counter(a[1].hour for a in trips if any(share(a, b) for b in trips))
+    found = pooling.shareable_trips_by_hour(spark.createDataFrame(trips + odd, RIDES)).collect()
+    assert {tuple(r) for r in found} == {(h, n, shared[h], shared[h] / n) for h, n in count.items()}
+    assert 50 < sum(shared.values()) < 650
+
+
 def test_trips_that_rest_on_one_file(spark):
     later = batch_1(spark).limit(3).withColumn("source_file", F.lit("feed/again.csv"))
     none = batch_2(spark).limit(1).withColumn("source_file", F.lit("feed/none.csv")).withColumn("payment_type", F.lit("x"))

@@ -12,10 +12,11 @@ from tests.golden import BATCH_1, BATCH_2, HEADER, batch, batch_1, batch_2
 from tripyard.operators.dedup import distinct_trips
 from tripyard.operators.conform import conform_trip_records
 from tripyard.operators.star import MONTH_COLUMNS, fact_by_month, fact_table, star_input
-from tripyard.plans.load import LoadStopped, load_batch, publish_table, read_gold, read_stored, repair_silver, store_rejects
+from tripyard.plans.load import LoadStopped, load_batch, publish_table, read_gold, read_stored, refresh_gold, repair_silver, store_rejects, update_gold
 from tripyard.plans.load_jobs import load_landed_directory
 from tripyard.plans.repairs import backfill_silver, replay_rejects
 from tripyard.plans.warehouse import Warehouse, new_id
+from tripyard.plans.withdrawal import withdraw_files
 from tripyard.schema import STORED_COLUMNS
 from tripyard.sources import landed
 
@@ -141,3 +142,69 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch):
     finally:
         for key in sizes:
             spark.conf.unset(key)
+
+
+def stored(wh: Warehouse) -> dict[str, list[str]]:
+    return {name: sorted(map(str, table.collect())) for name, table in read_gold(wh).items()}
+
+
+def test_gold_grows_as_a_rebuild_would(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    load_batch(wh, batch_1(spark))
+    first = stored(wh)
+    assert all(added == 0 for _, _, added, _ in update_gold(wh)) and stored(wh) == first
+    load_batch(wh, batch_2(spark), build_gold=False)
+    with pytest.raises(LoadStopped):
+        update_gold(wh, stop_after="fact_table")
+    assert stored(wh) == first
+    counts = {name: rest for name, *rest in update_gold(wh)}
+    assert counts["fact_table"] == [6, 1, 7] and counts["trip_distance_dim"] == [5, 1, 6] and counts["payment_type_dim"] == [5, 0, 5]
+    assert all(before + added == after == len(stored(wh)[name]) for name, (before, added, after) in counts.items())
+    third = batch_2(spark).limit(1).withColumns({"trip_distance": F.lit("3.5"), "pickup_longitude": F.lit(None).cast("string")})
+    load_batch(wh, third, build_gold=False)
+    assert {name: added for name, _, added, _ in update_gold(wh)}["fact_table"] == 1
+    grown = stored(wh)
+    assert [added for _, _, added, _ in update_gold(wh)] == [0] * 8
+    refresh_gold(wh)
+    assert stored(wh) == grown
+    repair_silver(wh)
+    assert [added for _, _, added, _ in update_gold(wh)] == [0] * 8 and stored(wh) == grown
+
+
+def test_withdrawn_files_leave_every_layer_and_can_come_back(spark, scratch):
+    again = batch_1(spark).limit(3).withColumn("source_file", F.lit("feed/again.csv"))
+    bad = batch_2(spark).limit(1).withColumns({"source_file": F.lit("feed/again.csv"), "payment_type": F.lit("x")})
+    delivered = batch_1(spark).unionByName(batch_2(spark)).unionByName(again).unionByName(bad)
+    files = lambda *names: spark.createDataFrame([(f"feed/{name}",) for name in names], "source_file string")
+    names = ["2016-03/b1.csv", "again.csv"]
+
+    def loaded(root: str) -> Warehouse:
+        wh = Warehouse(spark, f"{scratch}/{root}")
+        load_batch(wh, delivered)
+        undelivered = wh.read("silver").limit(1).withColumns({"trip_id": F.lit("own"), "trip_distance": F.lit(77.0)})
+        wh.append("silver", undelivered, new_id())
+        return wh
+
+    wh = loaded("together")
+    before = [values(wh.read(layer)) for layer in ("silver", "bronze", "rejects")]
+    with pytest.raises(LoadStopped):
+        withdraw_files(wh, delivered, files(*names), stop_after="bronze")
+    assert before == [values(wh.read(layer)) for layer in ("silver", "bronze", "rejects")]
+    removed = withdraw_files(wh, delivered, files(*names))
+    # The first trip also came in the second batch, and one trip came in no file.
+    assert removed.count() == 5 and {r.trip_distance for r in wh.read("silver").collect()} == {1.0, 6.0, 77.0}
+    # Five copies of the first trip in two spellings, and two of the second batch's own.
+    assert wh.read("bronze").count() == 7 and wh.read("rejects").count() == 0
+    assert len(stored(wh)["fact_table"]) == 3 and [added for _, _, added, _ in update_gold(wh)] == [0] * 8
+    assert withdraw_files(wh, delivered, files(*names)).count() == 0
+
+    single = loaded("single")
+    one_by_one = [withdraw_files(single, delivered, files(name)) for name in names]
+    assert [df.count() for df in one_by_one] == [4, 1]
+    assert values(one_by_one[0].unionByName(one_by_one[1])) == values(removed)
+    assert values(single.read("silver")) == values(wh.read("silver")) and values(single.read("bronze")) == values(wh.read("bronze"))
+
+    load_batch(wh, delivered.where("source_file <> 'feed/2016-03/b2.csv'"))
+    assert values(wh.read("silver")) == before[0] and wh.read("rejects").count() == 1
+    # Both files count again, so the trips that they share with the other one stay.
+    assert withdraw_files(wh, delivered, files("2016-03/b2.csv")).count() == 1

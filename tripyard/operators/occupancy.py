@@ -1,4 +1,4 @@
-"""How many trips are under way at once, by a sweep over their starts and ends."""
+"""How many trips are under way at once and where free cabs must stand, by sweeps over starts and ends."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.timeparts import hour_start
+from tripyard.operators.locations import DROPOFF, PICKUP, travelled
+
+AREAS_PER_DEGREE = 20
 
 
 def peak_trips_under_way(trips: DataFrame) -> DataFrame:
@@ -45,3 +48,34 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     return peaks.where("pickups > 0").select(
         "hour_start", "pickups", F.col("peak.under_way").alias("peak_trips"), F.col("peak.at").alias("peak_at")
     )
+
+
+def cab_placement_by_area(trips: DataFrame) -> DataFrame:
+    """Per area and day: pickups, drop-offs, free cabs needed at the start, and cabs left at the end.
+
+    Areas are squares of a twentieth of a degree.  A pickup takes a cab from
+    its area and a drop-off leaves one, which a pickup at the same moment can
+    already take.  The cabs needed are the deepest point of that running total
+    below zero.  Changes are added up per moment first and swept hour by
+    hour, so that an area with a third of all trips is spread over its hours,
+    and only the 24 sums of a day meet.
+    """
+    area = lambda name, column: F.floor(F.col(column) * F.lit(float(AREAS_PER_DEGREE))).cast("int").alias(name)
+    event = lambda at, place, pickups, dropoffs: F.struct(
+        area("area_lon", place[0]), area("area_lat", place[1]), F.col(at).alias("at"),
+        F.lit(pickups).alias("pickups"), F.lit(dropoffs).alias("dropoffs"),
+    )
+    events = travelled(trips).select(
+        F.inline(F.array(event("pickup_datetime", PICKUP, 1, 0), event("dropoff_datetime", DROPOFF, 0, 1)))
+    )
+    place = ["area_lon", "area_lat", "day"]
+    moments = events.groupBy("area_lon", "area_lat", "at").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    moments = moments.withColumns({"day": F.to_date("at"), "hour": F.hour("at"), "change": F.col("dropoffs") - F.col("pickups")})
+    swept = moments.withColumn("level", F.sum("change").over(Window.partitionBy(*place, "hour").orderBy("at")))
+    hours = swept.groupBy(*place, "hour").agg(
+        *[F.sum(c).alias(c) for c in ("pickups", "dropoffs", "change")], F.min("level").alias("lowest")
+    )
+    level = F.sum("change").over(Window.partitionBy(*place).orderBy("hour"))
+    days = hours.withColumn("lowest", level - F.col("change") + F.col("lowest")).groupBy(*place)
+    days = days.agg(*[F.sum(c).alias(c) for c in ("pickups", "dropoffs")], F.greatest(F.lit(0), -F.min("lowest")).alias("cabs_needed"))
+    return days.withColumn("cabs_left", F.col("cabs_needed") + F.col("dropoffs") - F.col("pickups"))

@@ -18,6 +18,7 @@ from tripyard.operators import (
     matching,
     models,
     occupancy,
+    pooling,
     reconcile,
     reports,
     star,
@@ -223,6 +224,19 @@ def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.peak_trips_under_way(_trips(spark, tables_dir))
 
 
+def _distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return dedup.silver_dedup_repair(spread(read_table(spark, tables_dir, "silver_trips")))
+
+
+def cab_placement_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.cab_placement_by_area(_distinct_trips(spark, tables_dir))
+
+
+def shareable_trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pooling.shareable_trips_by_hour(_distinct_trips(spark, tables_dir))
+
+
 def file_withdrawal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered = _delivered(spark, tables_dir)
     return matching.file_withdrawal_impact(conform.conform_trip_records(delivered), _trips(spark, tables_dir), delivered)

@@ -28,18 +28,20 @@ from tripyard.operators.conform import conformed, parse_rows, rejected
 from tripyard.operators.dedup import distinct_trips, normalized_typed, trip_id
 from tripyard.operators.reconcile import unseen_by_fingerprint, with_value_fingerprint
 from tripyard.operators.star import build_star
-from tripyard.plans.warehouse import Warehouse, new_id
-from tripyard.schema import GOLD_TABLES, STORED_COLUMNS
+from tripyard.plans.warehouse import Version, Warehouse, new_id
+from tripyard.schema import DIMENSIONS, GOLD_TABLES, STORED_COLUMNS
 from tripyard.sources.tables import clean_silver, require_source_columns, spread, with_stored_names
 
 STAGED_KEEP = ["trip_id", "source_file", "landed_at"]
 
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+
 
 class LoadStopped(RuntimeError):
     """Raised when a load was told to stop right after a named write."""
 
 
-def _checkpoint(stop_after: str | None, step: str) -> None:
+def stop_point(stop_after: str | None, step: str) -> None:
     if stop_after == step:
         raise LoadStopped(step)
 
@@ -88,9 +90,11 @@ def seen_fingerprints(wh: Warehouse, before: str | None = None) -> DataFrame | N
     index = wh.read("bronze_index", include_load_id=True)
     if index is None:
         return seen
-    index = index.where(~F.col("load_id").isin(sorted(indexed - covered)))
+    # A published version of the index carries no load id.
+    in_version = F.col("load_id").isNull()
+    index = index.where(in_version | ~F.col("load_id").isin(sorted(indexed - covered)))
     if before is not None:
-        index = index.where(F.col("load_id") < F.lit(before))
+        index = index.where(in_version | (F.col("load_id") < F.lit(before)))
     return index.select("fp", "delivery").unionByName(seen)
 
 
@@ -158,6 +162,15 @@ def new_silver_rows(typed: DataFrame, held: DataFrame | None) -> DataFrame:
     return trips if held is None else trips.join(held, "trip_id", "left_anti")
 
 
+def reinstate_files(wh: Warehouse, delivered: DataFrame) -> None:
+    """Files that were withdrawn count again once they are delivered again."""
+    if wh.current("withdrawn_files") is None:
+        return
+    withdrawn, names = read_stored(wh, "withdrawn_files", WITHDRAWN_SCHEMA), delivered.select("source_file").distinct()
+    if not withdrawn.join(names, "source_file", "left_semi").isEmpty():
+        publish_table(wh, "withdrawn_files", withdrawn.join(names, "source_file", "left_anti"))
+
+
 def load_batch(
     wh: Warehouse,
     delivered: DataFrame,
@@ -169,9 +182,10 @@ def load_batch(
     load_id = new_id()
     counts: list[tuple[str, int]] = [("read", delivered.count())]
 
+    reinstate_files(wh, delivered)
     wh.ensure("bronze")
     staged = stage_batch(wh, delivered)
-    _checkpoint(stop_after, "staging")
+    stop_point(stop_after, "staging")
     staged_n = staged.count()
     counts.append(("staged", staged_n))
 
@@ -182,24 +196,29 @@ def load_batch(
         parsed = wh.write_typed(parse_rows(staged, keep=STAGED_KEEP))
         rejected_n = parsed.where(F.size("errors") > 0).count()
         wh.append("rejects", new_rejects(parsed, wh.read("rejects")), load_id)
-        _checkpoint(stop_after, "rejects")
+        stop_point(stop_after, "rejects")
         fresh = new_silver_rows(conformed(parsed, keep=[]), held_trip_ids(wh))
         wh.append("silver", fresh, load_id)
         appended_n = wh.appended_by("silver", load_id).count()
-        _checkpoint(stop_after, "silver")
+        stop_point(stop_after, "silver")
         wh.append("bronze", staged, load_id)
         index_load(wh, staged, load_id)
-        _checkpoint(stop_after, "bronze")
+        stop_point(stop_after, "bronze")
     counts += [("rejected", rejected_n), ("silver_appended", appended_n), ("bronze_appended", staged_n)]
 
-    silver = wh.read("silver")
-    if build_gold and silver is not None:
-        counts += refresh_gold(wh, silver, stop_after=stop_after)
+    if build_gold and wh.read("silver") is not None:
+        counts += refresh_gold(wh, stop_after=stop_after)
     return load_id, counts
 
 
-def refresh_gold(wh: Warehouse, silver: DataFrame, stop_after: str | None = None) -> list[tuple[str, int]]:
-    """Rebuild all eight gold tables from silver into a new version and publish it."""
+def _silver_parts(wh: Warehouse) -> tuple[str, set[str]]:
+    """What silver consists of: its version (or the seed) and the finished loads beside it."""
+    version = wh.current("silver")
+    return version.version if version else SEED_INDEX, wh.open_loads("silver", complete=True)
+
+
+def write_gold(wh: Warehouse, silver: DataFrame, stop_after: str | None = None) -> tuple[Version, list[tuple[str, int]]]:
+    """Build all eight gold tables from silver in a new folder, not yet published; also returns their row counts."""
     version = new_id()
     base = wh.version_path("gold", version)
     star = build_star(silver)
@@ -208,12 +227,53 @@ def refresh_gold(wh: Warehouse, silver: DataFrame, stop_after: str | None = None
         path = f"{base}/{name}"
         star[name].write.mode("overwrite").parquet(path)
         counts.append((name, wh.spark.read.parquet(path).count()))
-        _checkpoint(stop_after, name)
-    wh.publish("gold", version, base)
-    _checkpoint(stop_after, "publish")
+        stop_point(stop_after, name)
+    return Version(version, base), counts
+
+
+def refresh_gold(wh: Warehouse, stop_after: str | None = None) -> list[tuple[str, int]]:
+    """Rebuild all eight gold tables from silver into a new version and publish it."""
+    # Named before silver is read: trips of a load that ends in between are in gold already when it is updated.
+    base, loads = _silver_parts(wh)
+    version, counts = write_gold(wh, wh.read("silver"), stop_after)
+    wh.publish("gold", version.version, version.path, loads | {base})
+    stop_point(stop_after, "publish")
     return counts
 
 
+def update_gold(wh: Warehouse, stop_after: str | None = None) -> list[tuple[str, int, int, int]]:
+    """Add to gold what silver gained since; returns (table, rows before, rows added, rows after).
+
+    Only trips of loads that gold has not taken in are read.  Their facts
+    and dimension rows get the keys that a rebuild would give them; those that
+    gold lacks are written beside the stored files and published together.
+    Stored rows are never rewritten, and of each stored table only the key
+    column is read.  Each update adds a folder per table, so a rebuild now and
+    then keeps reading fast.  Where silver was replaced as a whole since, or gold
+    does not exist, gold is rebuilt.  Updates of one warehouse must not overlap.
+    """
+    stored, gold = read_gold(wh), wh.current("gold")
+    before = {name: stored[name].count() if stored else 0 for name in GOLD_TABLES}
+    base, loads = _silver_parts(wh)
+    if gold is None or base not in gold.loads:
+        return [(name, before[name], n - before[name], n) for name, n in refresh_gold(wh, stop_after)]
+    fresh = loads.difference(gold.loads, *[a.loads for a in wh.additions(gold)])
+    added = dict.fromkeys(GOLD_TABLES, 0)
+    if fresh:
+        version = new_id()
+        path = wh.version_path("gold", version)
+        star = build_star(wh.appended_by("silver", *fresh))
+        for name in GOLD_TABLES:
+            key = DIMENSIONS[name][0] if name in DIMENSIONS else "trip_id"
+            rows = star[name].join(stored[name].select(key), key, "left_anti").select(*stored[name].columns)
+            rows.write.parquet(f"{path}/{name}")
+            added[name] = wh.spark.read.parquet(f"{path}/{name}").count()
+            stop_point(stop_after, name)
+        if added["fact_table"]:
+            wh.publish(wh.on_top_of(gold), version, path, fresh)
+    return [(name, before[name], added[name], before[name] + added[name]) for name in GOLD_TABLES]
+
+
 def publish_table(wh: Warehouse, name: str, table: DataFrame, split_by: list[str] | None = None) -> DataFrame:
     """Replace the stored table ``name`` as one unit and read it back.
 
@@ -239,7 +299,8 @@ def read_gold(wh: Warehouse) -> dict[str, DataFrame] | None:
     version = wh.current("gold")
     if version is None:
         return None
-    return {name: wh.spark.read.parquet(f"{version.path}/{name}") for name in GOLD_TABLES}
+    paths = [version.path, *[a.path for a in wh.additions(version)]]
+    return {name: wh.spark.read.parquet(*[f"{path}/{name}" for path in paths]) for name in GOLD_TABLES}
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]], first: str = "stage") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from tripyard.functions.timeparts import utc_date
 from tripyard.operators import reports
 from tripyard.operators.star import DIMENSIONS, MONTH_COLUMNS, build_star, fact_by_month, lookup_keys, number_keys, star_consistency_check, star_input
 from tripyard.plans.load import (
@@ -27,8 +28,10 @@ from tripyard.plans.load import (
     repair_silver,
     stage_batch,
     store_rejects,
+    update_gold,
 )
 from tripyard.plans.repairs import backfill_silver, replay_rejects
+from tripyard.plans.withdrawal import withdraw_files
 from tripyard.plans.warehouse import Warehouse, new_id
 from tripyard.schema import SILVER_SCHEMA, SOURCE_COLUMNS, STORED_FROM_SOURCE
 from tripyard.session import checkpoint_root, prepare_session, scratch_path
@@ -92,7 +95,7 @@ def silver_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the trips that reached the text history but never silver, rebuild gold, and return them."""
     wh = open_warehouse(spark, tables_dir)
     added = backfill_silver(wh)
-    refresh_gold(wh, wh.read("silver"))
+    refresh_gold(wh)
     return added
 
 
@@ -116,6 +119,23 @@ def dashboard_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(wh, "dashboard_rollup", reports.dashboard_rollup(clean_silver(wh.read("silver"))))
 
 
+def gold_incremental_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a batch into silver and add its trips to the gold star as it stands; returns what each table gained."""
+    wh = open_warehouse(spark, tables_dir)
+    refresh_gold(wh)
+    load_batch(wh, _batch(spark, tables_dir), build_gold=False)
+    return spark.createDataFrame(update_gold(wh), "table_name string, rows_before long, rows_added long, rows_after long")
+
+
+def file_withdrawal(spark: SparkSession, tables_dir: str, month: str = "2031-07-01") -> DataFrame:
+    """Withdraw the files that first arrived in one month (UTC) from all layers; returns the trips that left silver."""
+    wh = open_warehouse(spark, tables_dir)
+    delivered = _batch(spark, tables_dir)
+    arrived = delivered.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    files = arrived.where(F.trunc(utc_date(F.col("landed_at")), "month") == F.lit(month).cast("date"))
+    return withdraw_files(wh, delivered, files)
+
+
 def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load into an empty warehouse; returns the silver it wrote."""
     wh = open_warehouse(spark, tables_dir, seeded=False)
@@ -140,7 +160,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "s
 def gold_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and publish the gold star from silver; returns each table's row count."""
     wh = open_warehouse(spark, tables_dir)
-    counts = refresh_gold(wh, wh.read("silver"))
+    counts = refresh_gold(wh)
     return counts_frame(spark, counts, first="table_name")
 
 
@@ -159,9 +179,8 @@ def silver_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish gold, then validate the published star against silver."""
     wh = open_warehouse(spark, tables_dir)
-    silver = wh.read("silver")
-    refresh_gold(wh, silver)
-    return star_consistency_check(silver, read_gold(wh))
+    refresh_gold(wh)
+    return star_consistency_check(wh.read("silver"), read_gold(wh))
 
 
 def dimension_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +213,7 @@ def dashboard_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     and display text.
     """
     wh = open_warehouse(spark, tables_dir)
-    refresh_gold(wh, wh.read("silver"))
+    refresh_gold(wh)
     tables = reports.dashboard_reports(reports.star_trips(read_gold(wh)))
     out = None
     for name, df in tables.items():

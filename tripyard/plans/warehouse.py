@@ -10,7 +10,7 @@
     <root>/silver_index/load_id=<id>/  content ids of the seed's or a version's trips
     <root>/rejects/load_id=<id>/       rows that failed typing, with reasons
     <root>/arrivals/load_id=<id>/      staged rows with lineage, from continuous loads
-    <root>/versions/<layer>/<id>/      whole rebuilt tables (gold builds, repaired silver)
+    <root>/versions/<layer>/<id>/      whole rebuilt tables (gold builds, repaired silver) and additions to gold
     <root>/published/                  append-only log naming the current version of a layer
 
 A layer reads as its current *base* plus the appends which that base does
@@ -77,6 +77,7 @@ def new_id() -> str:
 class Version:
     version: str
     path: str
+    loads: frozenset[str] = frozenset()
 
 
 class Warehouse:
@@ -98,28 +99,39 @@ class Warehouse:
 
     # Publish log.
 
-    def current(self, layer: str) -> Version | None:
-        """The newest published version of a layer, or None."""
+    def _log(self, layer: str) -> DataFrame | None:
         log = read_parquet_or_none(self.spark, self.path("published"))
         if log is None:
             return None
-        row = (
-            log.where(F.col("layer") == layer)
-            .orderBy(F.col("published_at").desc(), F.col("version").desc())
-            .select("version", "path")
-            .first()
-        )
-        return Version(row.version, row.path) if row else None
+        newest = [F.col("published_at").desc(), F.col("version").desc()]
+        return log.where(F.col("layer") == layer).orderBy(*newest).select("version", "path", "loads")
+
+    def current(self, layer: str) -> Version | None:
+        """The newest published version of a layer, or None."""
+        log = self._log(layer)
+        row = None if log is None else log.first()
+        return Version(row.version, row.path, frozenset(row.loads)) if row else None
+
+    def additions(self, version: Version) -> list[Version]:
+        """What was published on top of a version, as layer :meth:`on_top_of` it."""
+        return [Version(r.version, r.path, frozenset(r.loads)) for r in self._log(self.on_top_of(version)).collect()]
+
+    @staticmethod
+    def on_top_of(version: Version) -> str:
+        return f"+{version.version}"
 
     def publish(self, layer: str, version: str, path: str, loads: set[str] = frozenset()) -> None:
         """Make ``path`` the current version of ``layer`` in one committed append.
 
         ``loads`` are the appended loads whose rows the version took in.
         """
-        entry = self.spark.createDataFrame(
-            [(layer, version, path, sorted(loads), dt.datetime.now(dt.timezone.utc))], PUBLISHED_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("published"))
+        self.publish_together({layer: Version(version, path, frozenset(loads))})
+
+    def publish_together(self, versions: dict[str, Version]) -> None:
+        """:meth:`publish` for several layers at once: readers see all of the new versions or none."""
+        now = dt.datetime.now(dt.timezone.utc)
+        entries = [(layer, v.version, v.path, sorted(v.loads), now) for layer, v in versions.items()]
+        self.spark.createDataFrame(entries, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("published"))
 
     # Layers.
 
@@ -177,10 +189,10 @@ class Warehouse:
         """Ids of the loads whose append to a layer was committed, by the marker written last."""
         return self._load_folders(layer, "_SUCCESS")
 
-    def appended_by(self, layer: str, load_id: str) -> DataFrame | None:
-        """Rows a given load appended to a layer."""
+    def appended_by(self, layer: str, *load_ids: str) -> DataFrame | None:
+        """Rows that the given loads appended to a layer."""
         appends = self._appends(layer)
-        return None if appends is None else appends.where(F.col("load_id") == load_id).drop("load_id")
+        return None if appends is None else appends.where(F.col("load_id").isin(*load_ids)).drop("load_id")
 
     def append(self, layer: str, df: DataFrame, load_id: str) -> None:
         """Append rows as the given load's partition; rewriting the same load replaces it."""
