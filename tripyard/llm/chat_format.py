@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 256
-#: Tokens of a turn's own marks.
-MARK_TOKENS = 4
+#: A cautious count of tokens: a long word has one for every four letters, and so has a mark for each of its signs.
+TOKEN = r"\w{1,4}|[^\w\s]"
 
 #: A turn reads ``### role ###``, a new line, the text, ``</turn>`` and a new line.
 OPEN, OPENED, CLOSE = "### ", " ###\n", "</turn>\n"
@@ -62,6 +62,11 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET_TOKENS, histor
     ``budget`` tokens, of which up to ``history`` are repeated turns; a single
     turn that is longer stands alone after the system turn and history.
 
+    The running total of tokens is cut into cells, and a turn belongs to the
+    cell in which it begins.  Cells are shorter than the room of a window by the
+    longest turn that may begin in them, so the last one always fits.
+    A turn that needs more than half of the room gets a window to itself.
+
     Rows are read by ``turn``, nulls first; rows that repeat a turn are all
     kept, ordered by role and text.  A null role or text counts as empty, and
     rows without ``conv_id`` form one conversation.
@@ -78,9 +83,9 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET_TOKENS, histor
     rows = (
         rows.withColumn("number", F.row_number().over(ordered))
         .withColumn("system", (F.col("number") == 1) & (F.col("role") == "system"))
-        .withColumn("tokens", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")) + MARK_TOKENS)
         .withColumn("head", head)
         .withColumn("shown", F.concat("head", escaped(F.col("text")), F.lit(CLOSE)))
+        .withColumn("tokens", F.regexp_count("shown", F.lit(TOKEN)))
         .withColumn("part", F.struct("number", "role", F.length("head").alias("head"), "shown", "tokens"))
     )
     own = F.when(F.col("system"), 0).otherwise(F.col("tokens")).cast("long")
@@ -89,12 +94,16 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET_TOKENS, histor
     rows = rows.withColumn("first", F.first(F.when(F.col("system"), F.col("part"))).over(ordered))
     room = F.greatest(F.lit(budget - history) - F.coalesce("first.tokens", F.lit(0)), F.lit(1))
     recent = F.collect_list("part").over(whole.orderBy("before").rangeBetween(-history, 0))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("room", room).withColumn("large", own > F.col("room") / 2)
+    short = F.when(F.col("large"), 0).otherwise(own)
     rows = (
-        rows.withColumn("from_cell", F.floor(F.col("before") / room))
-        .withColumn("to_cell", F.floor(F.greatest(F.col("until") - 1, F.col("before")) / room))
+        rows.withColumn("large_before", F.count_if("large").over(so_far))
+        .withColumn("short_before", F.sum(short).over(so_far) - short)
+        .withColumn("cell", F.floor(F.col("short_before") / (F.col("room") - F.max(short).over(whole) + 1)))
         .withColumn("recent", recent)
     )
-    windows = rows.groupBy("conv_id", "from_cell", "to_cell").agg(
+    windows = rows.groupBy("conv_id", "large_before", "large", "cell").agg(
         F.array_sort(F.collect_list("part")).alias("fresh"),
         F.min_by("recent", "number").alias("recent"),
         F.min_by("first", "number").alias("first"),
