@@ -180,7 +180,7 @@ def test_withdrawn_files_leave_every_layer_and_can_come_back(spark, scratch):
 
     def loaded(root: str) -> Warehouse:
         wh = Warehouse(spark, f"{scratch}/{root}")
-        load_batch(wh, delivered)
+        load_batch(wh, delivered, build_gold=False)
         undelivered = wh.read("silver").limit(1).withColumns({"trip_id": F.lit("own"), "trip_distance": F.lit(77.0)})
         wh.append("silver", undelivered, new_id())
         return wh

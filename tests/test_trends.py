@@ -86,3 +86,12 @@ def test_fare_component_mismatch_checks_only_complete_trips(spark):
     assert (r.trips, r.checked_trips, r.mismatched_trips) == (6, 4, 1)
     assert r.mismatch_share == 0.25
     assert r.total_gap == pytest.approx(2.0)
+
+
+def test_fare_component_mismatch_counts_values_of_any_size(spark):
+    ts = dt.datetime(2031, 3, 1, 8, 0)
+    parts = dict.fromkeys(["extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge"], 0.0)
+    amounts = [(1e30, 1e30), (3e30, 1e30), (9e25, 0.0), (9e25, 0.0), (5.0, 4.0)]
+    rows = [trip(trip_id=str(i), pickup_datetime=ts, total_amount=t, fare_amount=f, **parts) for i, (t, f) in enumerate(amounts)]
+    found = trends.fare_component_mismatch(frame(spark, rows)).first()
+    assert (found.checked_trips, found.mismatched_trips) == (5, 4) and found.total_gap == pytest.approx(2.00018e30)

@@ -6,11 +6,14 @@ results are as large as the calendar, never as large as the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.labels import distance_band, distance_band_order
-from tripyard.functions.measures import EXACT, exact_mean, exact_total
+from tripyard.functions.measures import EXACT, exact_mean, exact_total, ordinary
 from tripyard.functions.timeparts import epoch_seconds, utc_date, weekday
 from tripyard.schema import MONEY_COLUMNS
 
@@ -132,16 +135,17 @@ def fare_component_mismatch(trips: DataFrame) -> DataFrame:
     A trip is checked when its total and all six components are present;
     it mismatches when the total differs from the components' sum by more
     than half a cent.  Sums are exact decimals, so the figures do not
-    depend on partitioning.  ``total_gap`` adds up total minus parts over
-    the mismatched trips.
+    depend on partitioning; trips with a value too large for that are compared
+    and added as doubles.  ``total_gap`` adds up total minus parts over the
+    mismatched trips.
     """
-    parts = [F.col(c).try_cast(EXACT) for c in TOTAL_PARTS]
-    total = F.col("total_amount").try_cast(EXACT)
-    checked = total.isNotNull()
-    for p in parts:
-        checked = checked & p.isNotNull()
-    gap = total - sum(parts[1:], parts[0])
-    mismatched = checked & (F.abs(gap) > F.lit(MISMATCH_TOLERANCE).cast(EXACT))
+    amounts = ["total_amount", *TOTAL_PARTS]
+    difference = lambda total, *parts: total - sum(parts[1:], parts[0])
+    gap = difference(*[ordinary(F.col(c)) for c in amounts])
+    checked = reduce(and_, [F.col(c).isNotNull() for c in amounts])
+    large_gap = F.when(checked & gap.isNull(), difference(*[F.col(c) for c in amounts]))
+    tolerance = F.lit(MISMATCH_TOLERANCE)
+    mismatched = checked & F.coalesce(F.abs(gap) > tolerance.cast(EXACT), F.abs(large_gap) > tolerance.cast("double"))
     per_month = _timed(trips).groupBy(
         F.year("pickup_datetime").alias("pick_year"),
         F.month("pickup_datetime").alias("pick_month"),
@@ -150,7 +154,10 @@ def fare_component_mismatch(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(checked).alias("checked_trips"),
         F.count_if(mismatched).alias("mismatched_trips"),
-        F.coalesce(F.sum(F.when(mismatched, gap)), F.lit(0)).cast("double").alias("total_gap"),
+        (
+            F.coalesce(F.sum(F.when(mismatched, gap)), F.lit(0)).cast("double")
+            + F.coalesce(F.sum(F.when(mismatched, large_gap)), F.lit(0.0))
+        ).alias("total_gap"),
     )
     share = F.when(F.col("checked_trips") > 0, F.col("mismatched_trips") / F.col("checked_trips"))
     return per_month.select(
