@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with a ball tree on every shard.
 
-Vectors are dealt into shards of bounded size.  A shard is cut into balls; no
-vector in a ball can score more for a query ``q`` than ``q . centre + |q| *
+Vectors are dealt into shards of bounded size.  A shard is cut into balls once and
+stored with them; no vector in a ball can score more for a query ``q`` than ``q . centre + |q| *
 radius``.  A query visits balls in the order of this bound and stops at the
 first that cannot reach its current k-th score.  That score is found on one
 shard first and handed to all others, where it rules out most balls at once.
@@ -21,11 +21,11 @@ from tripyard.llm.scratch import saved
 SHARD_ROWS = 16384
 QUERY_ROWS = 512
 LEAF_ROWS = 128
-BLOCK = "block long, ids binary, vectors binary"
+BLOCK = "block long, ids binary, vectors binary, leaf_ends binary, centres binary, radii binary"
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` packed into blocks of about ``size`` vectors, one row each."""
+    """``rows`` packed into blocks of about ``size`` vectors, one row each, in the order of the leaves of their ball tree."""
 
     def pack(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
@@ -35,8 +35,16 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
         matrix = np.zeros((len(ids), wide), np.float64)
         for i, j in enumerate(order):
             matrix[i, : len(vectors[j])] = vectors[j]
-        block = {"block": table["block"][:1], "ids": [ids[order].tobytes()], "vectors": [matrix.tobytes()]}
-        return pa.table(block)
+        leaves, centres, radii = ball_tree(matrix)
+        members = np.concatenate(leaves)
+        stored = {
+            "ids": ids[order][members],
+            "vectors": matrix[members],
+            "leaf_ends": np.cumsum([len(leaf) for leaf in leaves]),
+            "centres": centres,
+            "radii": radii,
+        }
+        return pa.table({"block": table["block"][:1]} | {name: [values.tobytes()] for name, values in stored.items()})
 
     n = max(1, -(-rows.count() // size))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n)))
@@ -64,17 +72,19 @@ def ball_tree(vectors: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.nda
     return leaves, centres, radii
 
 
-def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
-    """For each query its best ``k`` rows that score at least its floor, without the row of the query itself.
+def search(shard: dict, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
+    """For each query its best ``k`` rows of a shard that score at least its floor, without the row of the query itself.
 
     Yields query id, row ids and scores, best first, ties to the smaller id.
     """
-    wide = max(vectors.shape[1], queries.shape[1])
-    vectors = np.pad(vectors, ((0, 0), (0, wide - vectors.shape[1])))
-    queries = np.pad(queries, ((0, 0), (0, wide - queries.shape[1])))
-    leaves, centres, radii = ball_tree(vectors)
-    packed = [(ids[rows], vectors[rows]) for rows in leaves]
-    bounds = queries @ centres.T + np.sqrt((queries**2).sum(axis=1))[:, None] * radii
+    ids, ends, radii = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["leaf_ends"], np.int64), np.frombuffer(shard["radii"])
+    vectors, centres = np.frombuffer(shard["vectors"]).reshape(len(ids), -1), np.frombuffer(shard["centres"]).reshape(len(ends), -1)
+    lengths = np.sqrt((queries**2).sum(axis=1))
+    # Where one side is shorter, the other's further components meet zeros.
+    shared = min(vectors.shape[1], queries.shape[1])
+    vectors, centres, queries = vectors[:, :shared], centres[:, :shared], queries[:, :shared]
+    packed = list(zip(np.split(ids, ends[:-1]), np.split(vectors, ends[:-1])))
+    bounds = queries @ centres.T + lengths[:, None] * radii
     # Room for rounding, so that no ball with a tie is left out.
     bounds += 1e-6 * (np.abs(bounds) + 1)
     for query_id, query, bound, floor in zip(query_ids, queries, bounds, floors):
@@ -98,14 +108,13 @@ def _search_pairs(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
+                query_ids = np.frombuffer(row["query_ids"], np.int64)
                 queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
                 floors = np.full(len(query_ids), -np.inf)
                 if row["floors"] is not None:
                     known = {f["query_id"]: f["floor"] for f in row["floors"]}
                     floors = np.array([known.get(q, -np.inf) for q in query_ids.tolist()])
-                found = list(search(ids, vectors, query_ids, queries, floors, k))
+                found = list(search(row, query_ids, queries, floors, k))
                 yield pa.record_batch(
                     {
                         "query_block": pa.array([row["query_block"]] * sum(len(f[1]) for f in found), pa.int64()),
@@ -135,7 +144,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), "vector", is_query.alias("is_query"))
     shards = _blocks(rows.select("vec_id", "vector"), SHARD_ROWS)
     queries = _blocks(rows.where("is_query").select("vec_id", "vector").distinct(), QUERY_ROWS)
-    queries = queries.toDF("query_block", "query_ids", "queries")
+    queries = queries.select("block", "ids", "vectors").toDF("query_block", "query_ids", "queries")
     numbers = shards.select("block")
     schema = "query_block long, query_id long, vec_id long, score long"
 
