@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat_format, main_text, mixing, near_dedup, packing, quality_passages, secret_scan, vector_search
+from tripyard.llm import chat_format, graph, main_text, mixing, near_dedup, packing, quality_passages, secret_scan, vector_search
 from tripyard.llm.jobs import word_tokenizer
+from tripyard.llm.scratch import saved
 
 
 def test_mix_meets_targets_and_is_the_same_again(spark):
@@ -71,3 +72,30 @@ def test_empty_tables_give_empty_results(spark):
         vector_search.top_k(vectors, F.col("vec_id") % 2 == 0),
     ):
         assert result.count() == 0
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """Plans of all tables that near-duplicate and vector search store on their way."""
+    found = []
+
+    def recorded(df, name):
+        found.append(plan_of(df))
+        return saved(df, name)
+
+    for module in (graph, near_dedup, vector_search):
+        monkeypatch.setattr(module, "saved", recorded)
+    return found
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def near_copies(spark):
+    return spark.createDataFrame([(i, f"one two three four five six seven {i % 3}") for i in range(9)], "doc_id long, text string")
+
+
+def test_near_duplicates_broadcast_no_table_that_grows_with_the_documents(spark, plans):
+    plans.append(plan_of(near_dedup.near_duplicates(near_copies(spark), 3, 50)))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

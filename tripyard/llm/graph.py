@@ -13,6 +13,7 @@ def _rewired(edges: DataFrame, upward: bool) -> DataFrame:
 
     ``edges`` runs from a larger ``node`` to a smaller ``to``.  The upward
     step moves each node's larger neighbours, the other its smaller ones.
+    Both sides of the join grow with the graph, so neither is broadcast.
     """
     if upward:
         both = edges.union(edges.select(F.col("to"), F.col("node")))
@@ -22,7 +23,7 @@ def _rewired(edges: DataFrame, upward: bool) -> DataFrame:
     else:
         least = edges.groupBy("node").agg(F.min("to").alias("least"))
         moved = edges.select("node", F.col("to").alias("other"))
-    out = moved.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("to"))
+    out = moved.join(least.hint("merge"), "node").select(F.col("other").alias("node"), F.col("least").alias("to"))
     if not upward:
         out = out.union(least.select("node", "least"))
     return out.where("node <> to").distinct()

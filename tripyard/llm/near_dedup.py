@@ -12,6 +12,10 @@ therefore merged first, and each distinct set is searched once.  Candidates
 that hang together form a family; a large family is dealt out in blocks,
 each pair of blocks to its own task, which returns one link per member and
 never the pairs.
+
+Tables that grow with the documents are joined by merge.  Spark guesses their
+sizes from compressed files and cannot know how many rows an ``explode`` adds,
+so it may take millions of rows for few and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -148,7 +152,7 @@ def _families(classes: DataFrame) -> DataFrame:
     keys = keys.select(F.xxhash64("left_at", "left_sketch", "right_at", "right_sketch").alias("key"), "doc_id")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
     shared = shared.where("centre < last").select("key", "centre")
-    links = keys.join(shared, "key").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    links = keys.join(shared.hint("merge"), "key").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
     return connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "family"})
 
 
@@ -178,12 +182,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.first("right").alias("right"),
     )
     classes = saved(classes, "distinct-sets")
-    members = classes.select("doc_id", "fingerprint", "n_shingles").join(_families(classes), "doc_id")
+    members = classes.select("doc_id", "fingerprint", "n_shingles").join(_families(classes).hint("merge"), "doc_id")
     members = saved(members, "families")
 
     totals = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
     needed = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(totals.select("family", needed.alias("blocks")), "family").drop("n_shingles")
+    members = members.join(totals.select("family", needed.alias("blocks")).hint("merge"), "family").drop("n_shingles")
     schema = "doc_id long, family long, blocks int, shingles binary"
     sets = texts.join(members.hint("merge"), "doc_id").mapInArrow(_set_rows(shingle_words), schema)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -197,9 +201,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = cells.groupBy("family", "low", "high").applyInArrow(_block_links(percent), "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
 
-    named = classes.select("fingerprint", "doc_id").join(groups, "doc_id", "left")
+    named = classes.select("fingerprint", "doc_id").join(groups.hint("merge"), "doc_id", "left")
     named = named.select("fingerprint", F.coalesce("component", "doc_id").alias("component"))
-    found = sketched.select("doc_id", "n_shingles", "fingerprint").join(named, "fingerprint", "left")
+    found = sketched.select("doc_id", "n_shingles", "fingerprint").join(named.hint("merge"), "fingerprint", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))
     found = found.select("doc_id", "n_shingles", component.alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
@@ -215,7 +219,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     keyed = saved(keyed.dropDuplicates(["key"]), "distinct-rows")
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
-    named = keyed.select("key", "row.doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+    named = keyed.select("key", "row.doc_id").join(groups, "key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     chosen = named.groupBy("component_id").agg(first["key"].alias("key")).select("key")
     return keyed.join(chosen, "key", "left_semi").select("row.*")
