@@ -99,3 +99,8 @@ def near_copies(spark):
 def test_near_duplicates_broadcast_no_table_that_grows_with_the_documents(spark, plans):
     plans.append(plan_of(near_dedup.near_duplicates(near_copies(spark), 3, 50)))
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_dropping_near_duplicates_broadcasts_no_table_that_grows_with_the_documents(spark, plans):
+    plans.append(plan_of(near_dedup.drop_near_duplicates(near_copies(spark), 3, 50)))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

@@ -220,7 +220,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     keyed = saved(keyed.dropDuplicates(["key"]), "distinct-rows")
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
     groups = groups.select(F.col("doc_id").alias("key"), "component_id")
-    named = keyed.select("key", "row.doc_id").join(groups, "key")
+    named = keyed.select("key", "row.doc_id").join(groups.hint("merge"), "key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     chosen = named.groupBy("component_id").agg(first["key"].alias("key")).select("key")
-    return keyed.join(chosen, "key", "left_semi").select("row.*")
+    return keyed.join(chosen.hint("merge"), "key", "left_semi").select("row.*")
