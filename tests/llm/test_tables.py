@@ -101,6 +101,13 @@ def test_near_duplicates_broadcast_no_table_that_grows_with_the_documents(spark,
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
 
 
+def test_vector_search_does_not_broadcast_the_copies_of_its_queries(spark, plans):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(60)], "vec_id long, vector array<double>")
+    found = plan_of(vector_search.top_k(rows, F.col("vec_id") % 20 == 0, 2))
+    searches = [plan for plan in [*plans, found] if "MapInArrow" in plan]
+    assert searches and all("SortMergeJoin" in plan for plan in searches)
+
+
 def test_dropping_near_duplicates_broadcasts_no_table_that_grows_with_the_documents(spark, plans):
     plans.append(plan_of(near_dedup.drop_near_duplicates(near_copies(spark), 3, 50)))
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

@@ -5,6 +5,11 @@ stored with them; no vector in a ball can score more for a query ``q`` than ``q
 radius``.  A query visits balls in the order of this bound and stops at the
 first that cannot reach its current k-th score.  That score is found on one
 shard first and handed to all others, where it rules out most balls at once.
+
+Every block of queries travels to every shard.  Shards are therefore large, and
+whole numbers are stored in as few bytes as hold them.  The copies go through a
+merge join: their number is out of Spark's sight, which might otherwise take
+them for a small table and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -13,15 +18,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.scratch import saved
 
-SHARD_ROWS = 16384
-QUERY_ROWS = 512
+SHARD_ROWS = 65536
+QUERY_ROWS = 1024
 LEAF_ROWS = 128
-BLOCK = "block long, ids binary, vectors binary, leaf_ends binary, centres binary, radii binary"
+BLOCK = "block long, ids binary, kind string, vectors binary, leaf_ends binary, centres binary, radii binary"
+
+
+def narrowest(matrix: np.ndarray) -> np.ndarray:
+    """``matrix`` in the smallest number type that holds all of its entries exactly."""
+    for kind in (np.int16, np.int32):
+        limits = np.iinfo(kind)
+        if (np.abs(matrix) <= limits.max).all() and (matrix == np.floor(matrix)).all():
+            return matrix.astype(kind)
+    return matrix
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, shorter ones filled up with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy().astype(np.int64)
+    matrix = np.zeros((len(lengths), lengths.max()))
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    matrix[np.repeat(np.arange(len(lengths)), lengths), places] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
@@ -30,21 +54,19 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     def pack(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
-        vectors = table["vector"].to_pylist()
-        wide = max(map(len, vectors))
-        matrix = np.zeros((len(ids), wide), np.float64)
-        for i, j in enumerate(order):
-            matrix[i, : len(vectors[j])] = vectors[j]
+        matrix = _matrix(table["vector"])[order]
         leaves, centres, radii = ball_tree(matrix)
         members = np.concatenate(leaves)
+        vectors = narrowest(matrix[members])
         stored = {
             "ids": ids[order][members],
-            "vectors": matrix[members],
+            "vectors": vectors,
             "leaf_ends": np.cumsum([len(leaf) for leaf in leaves]),
             "centres": centres,
             "radii": radii,
         }
-        return pa.table({"block": table["block"][:1]} | {name: [values.tobytes()] for name, values in stored.items()})
+        packed = {name: [values.tobytes()] for name, values in stored.items()} | {"kind": [vectors.dtype.str]}
+        return pa.table({"block": table["block"][:1]} | packed).select([column.split()[0] for column in BLOCK.split(", ")])
 
     n = max(1, -(-rows.count() // size))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n)))
@@ -78,7 +100,8 @@ def search(shard: dict, query_ids: np.ndarray, queries: np.ndarray, floors: np.n
     Yields query id, row ids and scores, best first, ties to the smaller id.
     """
     ids, ends, radii = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["leaf_ends"], np.int64), np.frombuffer(shard["radii"])
-    vectors, centres = np.frombuffer(shard["vectors"]).reshape(len(ids), -1), np.frombuffer(shard["centres"]).reshape(len(ends), -1)
+    vectors = np.frombuffer(shard["vectors"], shard["kind"]).reshape(len(ids), -1).astype(float)
+    centres = np.frombuffer(shard["centres"]).reshape(len(ends), -1)
     lengths = np.sqrt((queries**2).sum(axis=1))
     # Where one side is shorter, the other's further components meet zeros.
     shared = min(vectors.shape[1], queries.shape[1])
@@ -107,9 +130,10 @@ def search(shard: dict, query_ids: np.ndarray, queries: np.ndarray, floors: np.n
 def _search_pairs(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 query_ids = np.frombuffer(row["query_ids"], np.int64)
-                queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
+                queries = np.frombuffer(row["queries"], row["query_kind"]).reshape(len(query_ids), -1).astype(float)
                 floors = np.full(len(query_ids), -np.inf)
                 if row["floors"] is not None:
                     known = {f["query_id"]: f["floor"] for f in row["floors"]}
@@ -144,7 +168,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), "vector", is_query.alias("is_query"))
     shards = _blocks(rows.select("vec_id", "vector"), SHARD_ROWS)
     queries = _blocks(rows.where("is_query").select("vec_id", "vector").distinct(), QUERY_ROWS)
-    queries = queries.select("block", "ids", "vectors").toDF("query_block", "query_ids", "queries")
+    queries = queries.select("block", "ids", "kind", "vectors").toDF("query_block", "query_ids", "query_kind", "queries")
     numbers = shards.select("block")
     schema = "query_block long, query_id long, vec_id long, score long"
 
@@ -154,12 +178,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     places = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))))
     floors_type = "array<struct<query_id:long,floor:double>>"
     first = places.where(F.col("block") == home).withColumn("floors", F.lit(None).cast(floors_type))
-    found = saved(first.join(shards, "block").mapInArrow(_search_pairs(k), schema), "first-scores")
+    found = saved(first.hint("merge").join(shards, "block").mapInArrow(_search_pairs(k), schema), "first-scores")
     kth = found.groupBy("query_block", "query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("floor"))
     kth = kth.where(F.col("n") >= k).groupBy("query_block")
     kth = kth.agg(F.collect_list(F.struct("query_id", "floor")).alias("floors"))
     rest = places.where(F.col("block") != home).join(kth, "query_block", "left")
-    found = found.union(rest.join(shards, "block").mapInArrow(_search_pairs(k), schema))
+    found = found.union(rest.hint("merge").join(shards, "block").mapInArrow(_search_pairs(k), schema))
 
     best = found.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct(-F.col("score"), "vec_id"))).alias("best"))
     best = best.select("query_id", F.posexplode(F.slice("best", 1, k)).alias("place", "hit"))
