@@ -2,10 +2,10 @@
 
 How well documents fit together depends only on how many there are of each
 length.  A configuration linear program over that histogram chooses ways to
-fill a sequence: prices on lengths are raised and lowered by multiplicative
-weights, and a knapsack finds the fill worth most at the current prices.
-Whole copies of the chosen fills are taken, and the lengths left over are
-packed best-fit.  The histogram has at most one row per length, so planning
+fill a sequence: every token has the same price, and a knapsack finds the
+fills that are worth a whole sequence.  As many copies of them are taken as
+there are pieces, and the few pieces left over are packed best-fit.
+The histogram has at most one row per length, so planning
 costs the same for any number of documents.
 """
 
@@ -147,50 +147,62 @@ PIECE_COLUMNS = [column.split()[0] for column in PIECES.split(", ")]
 PIECE_TYPES = [{"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]] for c in PIECES.split(", ")]
 
 
-def best_fill(worth: np.ndarray, size: int) -> dict[int, int]:
-    """The lengths, with repeats, that fit into ``size`` and are worth most together (a knapsack)."""
+def best_worth(worth: np.ndarray, size: int) -> np.ndarray:
+    """For every room up to ``size``, what the pieces worth most together in it are worth (a knapsack)."""
     lengths = np.flatnonzero(worth > 0)
-    value, last = np.zeros(size + 1), np.zeros(size + 1, np.int64)
-    prices = worth[lengths]
+    value, prices = np.zeros(size + 1, worth.dtype), worth[lengths]
     reach = np.searchsorted(lengths, np.arange(size + 1), side="right")
     for room in range(1, size + 1):
         value[room] = value[room - 1]
         if n := reach[room]:
-            totals = value[room - lengths[:n]] + prices[:n]
-            best = totals.argmax()
-            if totals[best] > value[room]:
-                value[room], last[room] = totals[best], lengths[best]
-    fill: dict[int, int] = defaultdict(int)
-    room = size
-    while room > 0:
-        fill[int(last[room])] += 1
-        room -= max(1, int(last[room]))
-    fill.pop(0, None)
-    return dict(fill)
+            value[room] = max(value[room], (value[room - lengths[:n]] + prices[:n]).max())
+    return value
+
+
+def fill_with(length: int, left: np.ndarray, worth: np.ndarray, value: np.ndarray) -> dict[int, int]:
+    """A fill that holds ``length`` and is worth most, long pieces first, as short ones fit anywhere later."""
+    fill, room = {length: 1}, len(left) - 1 - length
+    free = left.copy()
+    free[length] -= 1
+    while value[room] > 0:
+        best = (value[room::-1] + worth[: room + 1] == value[room]) & (free[: room + 1] > 0)
+        piece = int(np.where(best, worth[: room + 1], 0).argmax())
+        if not best[piece]:
+            break
+        fill[piece] = fill.get(piece, 0) + 1
+        # A fill that takes a length many times could be used only a few times.
+        free[piece] -= 1 + left[piece] // 8
+        room -= piece
+    return fill
 
 
 def choose_fills(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
     """Ways to fill a sequence and how many sequences to fill so, from the linear program over ``counts``.
 
-    ``counts[n]`` is the number of pieces of length ``n``.  A length starts
-    at a price in proportion to itself and gets cheaper as it is covered.  A
-    fill is used until half of its scarcest length is covered; shares of a
-    sequence are rounded down.
+    ``counts[n]`` is the number of pieces of length ``n``.  With a price on
+    every token, no cover needs fewer sequences than all pieces are worth.
+    The fills taken are worth a whole sequence each, so the cover meets that
+    bound.  A knapsack over the lengths still open finds them; each round
+    takes one for every such length, until none is left.
     """
     size = len(counts) - 1
-    price, covered = np.arange(size + 1) / size, np.zeros(size + 1)
-    used: dict[tuple, float] = defaultdict(float)
+    left = counts.astype(np.int64).copy()
+    used: dict[tuple, int] = defaultdict(int)
     for _ in range(rounds):
-        fill = best_fill(np.where(counts - covered >= 1, price, 0), size)
-        if not fill:
+        worth = np.where(left > 0, np.arange(size + 1), 0)
+        value, before = best_worth(worth, size), left.sum()
+        for length in np.flatnonzero(left)[::-1].tolist():
+            if not left[length] or value[size - length] < size - length:
+                continue
+            fill = fill_with(length, left, worth, value)
+            amount = min(int(left[n]) // times for n, times in fill.items())
+            if amount and sum(n * times for n, times in fill.items()) == size:
+                used[tuple(sorted(fill.items(), reverse=True))] += amount
+                for n, times in fill.items():
+                    left[n] -= amount * times
+        if left.sum() == before:
             break
-        lengths, times = np.array(list(fill)), np.array(list(fill.values()))
-        amount = ((counts - covered)[lengths] / times).min()
-        amount = amount if amount < 2 else amount / 2
-        used[tuple(sorted(fill.items(), reverse=True))] += amount
-        covered[lengths] += amount * times
-        price[lengths] *= np.exp(-0.1 * amount * times / counts[lengths])
-    return [(dict(fill), int(amount)) for fill, amount in used.items() if amount >= 1]
+    return [(dict(fill), amount) for fill, amount in used.items()]
 
 
 @dataclass
