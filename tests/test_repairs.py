@@ -97,8 +97,13 @@ def test_fact_table_by_month_opens_only_the_months_asked_for(spark, scratch):
     assert {(r.pick_year, r.pick_month, r["count"]) for r in stored.groupBy(*MONTH_COLUMNS).count().collect()} == {
         (2016, 3, 6), (2016, 4, 6), (None, None, 6)
     }
+    # The plan names null checks only with this setting, which other jobs of the session switch off.
+    setting = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     april = read_stored(wh, "fact_by_month", stored.schema).where("pick_year = 2016 and pick_month = 4")
     assert "PartitionFilters: [isnotnull(pick_year" in april._jdf.queryExecution().toString() and april.count() == 6
+    spark.conf.set(setting, before)
 
 
 def write(root: str, path: str, text: str) -> None:
