@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tripyard.functions import parsing
 from tripyard.operators import conform, dedup, reference_sql
 from tripyard.plans import jobs
 from tripyard.schema import DELIVERED_SCHEMA, SOURCE_COLUMNS
+from tripyard.session import prepare_session
 
 NAMES = [
     "conform_trip_records",
@@ -172,3 +174,22 @@ def test_clock_faults_count_future_and_year_old_pickups(spark):
     r = out[0]
     assert (r.timed_rows, r.future_pickups, r.stale_pickups) == (5, 1, 1)
     assert r.fault_share == pytest.approx(0.4)
+
+
+def test_tidy_text_types_as_any_other_spelling(spark):
+    # Made-up texts around the border between plain numbers and other text.
+    texts = ["5", "-0", "05", "5.", " 5", "1e3", "0x1p3", "0X1P3", "1d", "5 5", "9999999", "1e999", "2031-01-01", "+-5", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parsing.parse_int(parsing.cleaned(F.col("t"))), parsing.parse_double(parsing.cleaned(F.col("t")))
+    )
+    found = {r[0]: (r[1], r[2]) for r in rows.collect()}
+    inf = float("inf")
+    assert found == {t: (None, None) for t in texts} | {
+        "5": (5, 5.0), "-0": (0, 0.0), "05": (5, 5.0), "5.": (5, 5.0), " 5": (5, 5.0), "1e3": (1000, 1000.0),
+        "9999999": (9999999, 9999999.0), "1e999": (None, inf),
+    }
+
+
+def test_typing_runs_in_methods_short_enough_to_compile(spark):
+    conform.conform_trip_records(prepare_session(spark).createDataFrame([], DELIVERED_SCHEMA)).collect()
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -53,8 +53,8 @@ def parse_rows(
     # ``errors`` is then not pushed below it, where it would re-parse
     # every value inside the filter (the filter shares no work with the
     # projection), and each value is parsed once.
-    row = F.struct(*[F.col(c) for c in keep], *[F.col(c) for c in STORED_COLUMNS], F.col("raw"), errors.alias("errors"))
-    return step2.select(F.inline(F.array(row)))
+    step3 = step2.select(*keep, *STORED_COLUMNS, "raw", errors.alias("errors"))
+    return step3.select(F.inline(F.array(F.struct(*step3.columns))))
 
 
 def parse_delivered(delivered: DataFrame) -> DataFrame:
