@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripyard.llm import jobs, license_scan, token_alignment, tree_sum, whitening
 from tripyard.llm.pair_hash import PairHash
@@ -102,6 +103,18 @@ def test_alignment_equals_whole_texts_token_by_token(spark, tokenizers):
     assert found[9].n_a == 0 and found[7].n_a > 0
 
 
+def test_alignment_cuts_each_text_once(spark, tokenizers):
+    read = spark.sparkContext.accumulator(0)
+
+    def text(i: int) -> str:
+        read.add(1)
+        return f"the old stone bridge {i}"
+
+    table = spark.range(20).select(F.col("id").alias("doc_id"), F.udf(text, "string")("id").alias("text"))
+    assert len(token_alignment.align(table, tokenizers).collect()) == 20
+    assert read.value == 20
+
+
 def test_forgetting_units_changes_nothing(tokenizers, monkeypatch):
     monkeypatch.setattr(token_alignment, "REMEMBERED_UNITS", 6)
     texts = [t for t in ODD_TEXTS if t] * 3

@@ -8,14 +8,16 @@ two tokens that end there are linked.
 Of two linked tokens one always ends with the bytes of the other.  All pairs
 that can ever be linked therefore follow from the vocabularies alone: some
 hundred thousand, whatever the size of the corpus.  A minimal perfect hash
-numbers them.  The first pass over the corpus counts links in one dense
-vector per task, the vectors are added up in a tree, and the second pass
-aligns the documents again and looks the counts up.
+numbers them.  One pass over the corpus aligns the documents, stores the
+numbers of their links and counts links in one dense vector per task.  The
+vectors are added up in a tree, and the counts are looked up by the stored
+numbers, so no text is cut into tokens twice.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,8 +30,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tripyard.llm.pair_hash import PairHash
+from tripyard.llm.scratch import saved
 from tripyard.llm.tree_sum import tree_sum, vector_batch
-from tripyard.llm.words import chunks
+from tripyard.llm.words import CHUNK_ROWS, chunks
 
 #: A space after anything but white space.  No token of either kind reaches over the place before it.
 UNIT_GAP = re.compile(r" (?<=\S )")
@@ -198,9 +201,11 @@ class Units:
         self.uses = np.bincount(places, minlength=len(self.place)) + np.pad(self.uses, (0, len(self.place) - len(self.uses)))
         return places, np.cumsum([0, *(np.diff(first) * good).tolist()])
 
-    def link_sums(self, of_slots: np.ndarray) -> np.ndarray:
-        """For every unit, the sum over its links of ``of_slots``."""
-        return sums(of_slots[self.slots], np.append(0, np.cumsum(self.n_links)))
+    def links(self, places: np.ndarray) -> np.ndarray:
+        """Pair numbers of the links of the units at ``places``, one unit after another."""
+        n = self.n_links[places]
+        skipped = (np.cumsum(self.n_links) - self.n_links)[places] - (np.cumsum(n) - n)
+        return self.slots[np.repeat(skipped, n) + np.arange(n.sum())]
 
     def add_links(self, total: np.ndarray) -> None:
         """Add to ``total``, by pair number, the links of all units as often as they were used."""
@@ -225,7 +230,22 @@ def units_of(files: Tokenizers, pairs: PairHash) -> Units:
     return units
 
 
-def _counted(files: Tokenizers, pairs: PairHash):
+KINDS = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
+
+
+def _columns(schema: pa.Schema) -> str:
+    return ", ".join(f"{field.name} {KINDS[field.type]}" for field in schema)
+
+
+STORED = pa.schema(
+    [(name, pa.int64()) for name in ("doc_id", "n_a", "n_b", "n_links")]
+    + [("links", pa.binary()), ("groups", pa.binary()), ("vector", pa.binary())]
+)
+
+
+def _aligned(files: Tokenizers, pairs: PairHash):
+    """One row per document, ``links`` being its pair numbers as int32 and ``groups`` compressed, and per task a row with its ``vector`` of counts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, total = units_of(files, pairs), np.zeros(len(pairs.keys), np.int64)
         for batch in batches:
@@ -233,9 +253,18 @@ def _counted(files: Tokenizers, pairs: PairHash):
                 if units.full:
                     units.add_links(total)
                     units.forget()
-                units.of_texts(part["text"].to_pylist())
+                places, first = units.of_texts(part["text"].to_pylist())
+                names = [units.groups[i] for i in places.tolist()]
+                groups = [zlib.compress(";".join(names[i:j]).encode(), 1) for i, j in zip(first[:-1].tolist(), first[1:].tolist())]
+                n_a, n_b, n_links = (sums(n[places], first) for n in (units.n_a, units.n_b, units.n_links))
+                ends = np.append(0, np.cumsum(4 * n_links)).astype(np.int32)
+                links = [None, pa.py_buffer(ends), pa.py_buffer(units.links(places).astype(np.int32))]
+                columns = [part["doc_id"], *map(pa.array, (n_a, n_b, n_links))]
+                columns += [pa.Array.from_buffers(pa.binary(), len(groups), links), pa.array(groups, pa.binary())]
+                yield pa.record_batch([*columns, pa.nulls(len(groups), pa.binary())], schema=STORED)
         units.add_links(total)
-        yield vector_batch(total)
+        vector = vector_batch(total)["vector"]
+        yield pa.record_batch([*(pa.nulls(1, field.type) for field in list(STORED)[:-1]), vector], schema=STORED)
 
     return run
 
@@ -246,25 +275,21 @@ ALIGNED = pa.schema(
 )
 
 
-def _aligned(files: Tokenizers, pairs: PairHash, counts: np.ndarray):
+def _counted(pairs: PairHash, counts: np.ndarray):
+    """Stored alignments with how usual their links are by ``counts``."""
     b = (pairs.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
     of_b = np.zeros(b.max(initial=0) + 1, np.int64)
     np.maximum.at(of_b, b, counts)
     best = (counts == of_b[b]).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = units_of(files, pairs)
         for batch in batches:
-            for part in chunks(batch):
-                if units.full:
-                    units.forget()
-                places, first = units.of_texts(part["text"].to_pylist())
-                names = [units.groups[i] for i in places.tolist()]
-                n_links = sums(units.n_links[places], first)
-                columns = [sums(units.n_a[places], first), sums(units.n_b[places], first), n_links, n_links]
-                columns += [sums(units.link_sums(of)[places], first) for of in (best, counts)]
-                groups = [";".join(names[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist())]
-                yield pa.record_batch([part["doc_id"], *map(pa.array, columns), pa.array(groups, pa.string())], schema=ALIGNED)
+            for part in (batch.slice(at, CHUNK_ROWS) for at in range(0, batch.num_rows, CHUNK_ROWS)):
+                links = [np.frombuffer(x.as_buffer(), np.int32) for x in part["links"]]
+                usual = [pa.array([int(of[x].sum()) for x in links], pa.int64()) for of in (best, counts)]
+                groups = pa.array([zlib.decompress(x.as_buffer()).decode() for x in part["groups"]], pa.string())
+                sizes = [part[name] for name in ("doc_id", "n_a", "n_b", "n_links", "n_links")]
+                yield pa.record_batch([*sizes, *usual, groups], schema=ALIGNED)
 
     return run
 
@@ -284,8 +309,8 @@ def align(documents: DataFrame, files: Tokenizers) -> DataFrame:
     """
     pairs = PairHash(vocabularies(files).linkable())
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    counts = tree_sum(texts.mapInArrow(_counted(files, pairs), "vector binary"), "int64")
+    stored = saved(texts.mapInArrow(_aligned(files, pairs), _columns(STORED)), "aligned")
+    counts = tree_sum(stored.where("vector is not null").select("vector"), "int64")
     if counts is None:
         counts = np.zeros(len(pairs.keys), np.int64)
-    schema = ", ".join(f"{field.name} {'string' if field.type == pa.string() else 'long'}" for field in ALIGNED)
-    return texts.mapInArrow(_aligned(files, pairs, counts), schema)
+    return stored.where("vector is null").drop("vector").mapInArrow(_counted(pairs, counts), _columns(ALIGNED))
